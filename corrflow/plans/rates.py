@@ -85,8 +85,8 @@ def normalize_rate_dates(rate_log: DataFrame) -> DataFrame:
                .select("partition", "offset", "start_date", "end_date",
                        W.date_wire_text("start_date").alias("start_wire"),
                        W.date_wire_text("end_date").alias("end_wire"),
-                       ~((F.col("_start_given") & F.col("start_date").isNull())
-                         | (F.col("_end_given") & F.col("end_date").isNull())).alias("dates_ok")))
+                       (~((F.col("_start_given") & F.col("start_date").isNull())
+                          | (F.col("_end_given") & F.col("end_date").isNull()))).alias("dates_ok")))
 
 
 SHEET_COLUMNS = ["customer_segment_code", "id", "service_code", "rate", "start_date", "end_date"]
