@@ -180,3 +180,22 @@ def publish_rates(sheet: DataFrame, rate_log: DataFrame) -> DataFrame:
 def rejected_sheet_rows(sheet: DataFrame) -> DataFrame:
     """Sheet rows that cannot be published: those without a segment code."""
     return sheet.filter(F.col("customer_segment_code").isNull())
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+COMPACT_RATE_LOG_SQL = """
+WITH recs AS (SELECT DISTINCT * FROM rate_log WHERE key IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn FROM recs)
+SELECT key, value, topic, "partition", "offset", timestamp FROM ranked WHERE rn = 1
+"""
+
+VALIDATE_RATE_SHEET_SQL = """
+WITH sheet AS (SELECT DISTINCT customer_segment_code, id, service_code, rate, start_date, end_date FROM rate_sheet),
+counted AS (SELECT *, count(*) OVER (PARTITION BY customer_segment_code) AS n FROM sheet),
+reasons AS (
+  SELECT *, 'null_segment' AS reason FROM counted WHERE customer_segment_code IS NULL
+  UNION ALL SELECT *, 'null_rate' FROM counted WHERE rate IS NULL
+  UNION ALL SELECT *, 'end_before_start' FROM counted WHERE end_date < start_date
+  UNION ALL SELECT *, 'duplicate_segment' FROM counted WHERE customer_segment_code IS NOT NULL AND n >= 2)
+SELECT customer_segment_code, id, rate, start_date, end_date, reason FROM reasons
+"""
