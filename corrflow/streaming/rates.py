@@ -20,23 +20,15 @@ from corrflow.operators.latest import latest_per_key
 from corrflow.plans.decode import RATE_FIELDS
 from corrflow.plans.rates import keyed_rate_changelog
 from corrflow.schemas import CURRENT_RATE_COLUMNS
+from corrflow.session import list_names, path_exists
 
 SNAPSHOT_COLUMNS = ["segment_key", "offset", "partition", "ts", "is_delete", *RATE_FIELDS]
 DONE_MARKER = "_SUCCESS"
 
 
 def _snapshot_ids(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), DONE_MARKER)):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sorted(int(name.split("=", 1)[1]) for name in list_names(spark, table_dir)
+                  if name.startswith("batch_id=") and path_exists(spark, os.path.join(table_dir, name, DONE_MARKER)))
 
 
 def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
