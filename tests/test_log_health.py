@@ -10,6 +10,7 @@ from helpers import at, log
 
 ORACLES = {"partition_summary": L.PARTITION_SUMMARY_SQL, "offset_gaps": L.OFFSET_GAPS_SQL,
            "late_arrivals": L.LATE_ARRIVALS_SQL, "compact_rate_log": R.COMPACT_RATE_LOG_SQL,
+           "deduplicate_log": L.DEDUPLICATE_LOG_SQL, "hot_keys": L.HOT_KEYS_SQL,
            "validate_rate_sheet": R.VALIDATE_RATE_SHEET_SQL}
 
 
