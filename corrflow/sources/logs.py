@@ -27,18 +27,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_input(df: DataFrame) -> DataFrame:
+def spread_input(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Spread a scan over all cores when it has fewer partitions than the cluster has slots.
 
     A few large Parquet row groups would otherwise put all JSON parsing in a
-    handful of tasks. Large inputs already have many splits and pass through
-    unchanged, so no shuffle is added where the scan is parallel anyway.
+    handful of tasks. The rows are hash-partitioned by ``by`` (the record id
+    by default), which is the partitioning the record dedup needs anyway, so
+    the spread replaces that shuffle instead of adding one. Large inputs
+    already have many splits and pass through unchanged.
     """
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, *(by or RECORD_ID))
     return df
 
 
