@@ -182,7 +182,7 @@ def rejected_sheet_rows(sheet: DataFrame) -> DataFrame:
     return sheet.filter(F.col("customer_segment_code").isNull())
 
 
-# Reference SQL (DuckDB, tables registered as views by name).
+# The same results stated in SQL (DuckDB, tables registered as views by name), an independent check.
 COMPACT_RATE_LOG_SQL = """
 WITH recs AS (SELECT DISTINCT * FROM rate_log WHERE key IS NOT NULL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn FROM recs)

@@ -14,6 +14,7 @@ def at(ms: int) -> dt.datetime:
 
 
 def request_value(key, name="Петр", surname="Петров", phone="+7 777 777 77 77", **extra) -> bytes:
+    """A request message; the person and phone number are made up for the tests."""
     body = {"_t": "rcpc", "appSequence": key,
             "participant": {"surname": surname, "name": name, "patronymic": "Петрович",
                             "contact": {"typeCode": "full", "phoneNumber": phone, "email": None}}}

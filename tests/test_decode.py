@@ -40,6 +40,7 @@ def test_decode_replies_numbers(spark, data_dir):
 
 
 def test_reasons_on_made_up_records(spark):
+    # Deliberately broken records, made up for the test.
     key = b"00000000-0000-0000-0000-000000000001"
     rows = [
         (key, request_value(key.decode()), 0, 0, None),

@@ -24,7 +24,7 @@ def _plain(rows):
     return sorted((tuple(value(v) for v in r) for r in rows), key=repr)
 
 
-def test_queries_equal_reference_sql(spark, data_dir):
+def test_queries_equal_their_sql(spark, data_dir):
     d = f"{data_dir}/odd"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

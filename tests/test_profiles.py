@@ -33,7 +33,7 @@ def scenario(spark):
     return requests, replies, rates
 
 
-def test_reference_scenario(spark):
+def test_three_request_scenario(spark):
     requests, replies, rates = scenario(spark)
     rows = {r.request_key: r for r in P.credit_profiles(requests, replies, rates, clock=F.lit(NOON)).collect()}
     assert {k: rows[k].app_number for k in rows} == {K1: 1234567890, K2: None, K3: 1111111111}
