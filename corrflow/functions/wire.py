@@ -94,6 +94,22 @@ def unknown_field_paths(v, tag: str) -> Column:
     return reduce(F.concat, parts) if len(parts) > 1 else parts[0]
 
 
+def unknown_field_count(v, tag: str) -> Column:
+    """How many fields lie outside the schema of ``tag`` (at any level), without building their paths."""
+    v = _col(v)
+
+    def level(spec: dict, path: str, root: bool) -> list[Column]:
+        allowed = (["_t"] if root else []) + list(spec)
+        extra = F.array_except(object_keys(v, path), F.array(*[F.lit(k) for k in allowed]))
+        parts = [F.coalesce(F.size(extra), F.lit(0))]
+        for field, sub in spec.items():
+            if isinstance(sub, dict):
+                parts.extend(level(sub, f"{path}.{field}", False))
+        return parts
+
+    return reduce(lambda a, b: a + b, level(MESSAGE_FIELDS[tag], "$", True))
+
+
 def _shape_pattern(kind) -> str:
     """Regular expression over ``schema_of_variant`` output accepting the JSON types of ``kind``.
 
@@ -198,11 +214,53 @@ def field_value(v, path: str, kind: str) -> Column:
     return F.try_variant_get(v, path, spark_type)
 
 
+def reject_checks(value, v, tag: str, key_ok: Column) -> dict[str, Column]:
+    """The separate facts the reject reason is built from, one column each.
+
+    Computing them as columns first lets every check run once per record:
+    inside one long CASE expression, checks used by later branches would be
+    evaluated again branch by branch.
+    """
+    value, v = _col(value), _col(v)
+    checks = {
+        "_key_ok": key_ok,
+        "_tombstone": value.isNull() | is_json_null(v),
+        "_is_object": object_keys(v).isNotNull(),
+        "_tag": message_tag(v),
+        "_unknown": unknown_field_count(v, tag),
+        "_fields_ok": fields_ok(v, tag),
+    }
+    if "participant" in MESSAGE_FIELDS[tag]:
+        participant = F.variant_get(v, "$.participant", "variant")
+        checks["_no_participant"] = participant.isNull() | F.is_variant_null(participant)
+    return checks
+
+
+def reason_from_checks(tag: str, null_value_rejected: bool) -> Column:
+    """First failing reason from the columns of ``reject_checks``, or null when the record passes."""
+    reason = F.when(~F.col("_key_ok"), F.lit("bad_key"))
+    if null_value_rejected:
+        reason = reason.when(F.col("_tombstone"), F.lit("null_value"))
+    else:
+        reason = reason.when(F.col("_tombstone"), F.lit(None).cast("string"))
+    reason = (reason
+              .when(~F.col("_is_object"), F.lit("bad_json"))
+              .when(F.col("_tag").isNull(), F.lit("missing_tag"))
+              .when(F.col("_tag") != F.lit(tag), F.lit("wrong_tag"))
+              .when(F.col("_unknown") > 0, F.lit("unknown_field"))
+              .when(~F.col("_fields_ok"), F.lit("bad_value")))
+    if "participant" in MESSAGE_FIELDS[tag]:
+        reason = reason.when(F.col("_no_participant"), F.lit("null_participant"))
+    return reason
+
+
 def reject_reason(value, v, tag: str, key_ok: Column, null_value_rejected: bool) -> Column:
-    """First reason the service would reject a record, or null when it accepts it.
+    """First reason the service would reject a record, or null when it accepts it (one expression).
 
     ``null_value_rejected`` makes a null or JSON-null value a fault (requests);
-    elsewhere such values are tombstones and pass.
+    elsewhere such values are tombstones and pass. Jobs over whole logs use
+    ``reject_checks`` and ``reason_from_checks`` instead, which evaluate each
+    check once.
     """
     value, v = _col(value), _col(v)
     tombstone = value.isNull() | is_json_null(v)
