@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corrflow.schemas import MESSAGE_FIELDS, TAG_RATE
+from corrflow.schemas import MESSAGE_FIELDS
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 FLOAT_TYPES = ["FLOAT", "DOUBLE"]
@@ -312,8 +312,3 @@ def encode_message(tag: str, fields: Column | None) -> Column:
     tagged = F.when(body == F.lit("{}"), F.lit('{"_t":"%s"}' % tag)).otherwise(
         F.concat(F.lit('{"_t":"%s",' % tag), F.substring(body, 2, 1 << 30)))
     return F.when(fields.isNotNull(), F.encode(tagged, "UTF-8"))
-
-
-def rate_key_is_int_kind(tag: str) -> bool:
-    """The rate changelog is keyed by integer segment codes; other logs by UUID text."""
-    return tag == TAG_RATE

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from corrflow.plans.decode import ON_ERROR_QUARANTINE, quarantine_rows, valid_replies, valid_requests
 from corrflow.plans.profiles import (DEFAULT_WINDOW_MS, apply_rate, audit_rows, backfill_profiles,
                                      build_profiles, lookup_rates, pair_requests, profile_message, reservations)
-from corrflow.plans.rates import current_rates
+from corrflow.plans.rates import check_rate_sheet, current_rates, publish_rates, rejected_sheet_rows
+from corrflow.sources.logs import write_log
 from corrflow.schemas import PROFILE_COLUMNS, PROFILE_KEY, TAG_RATE, TAG_REPLY, TAG_REQUEST
 from corrflow.session import checkpoint_root, list_names, path_exists
 
@@ -118,3 +119,18 @@ def _latest_version(spark: SparkSession, table_dir: str, below: int) -> int | No
                 if name.startswith("v=") and path_exists(spark, os.path.join(table_dir, name, "ids", "_SUCCESS"))]
     versions = [v for v in versions if v < below]
     return max(versions) if versions else None
+
+
+def publish_rate_sheet(sheet: DataFrame, rate_log: DataFrame, changelog_dir: str,
+                       stop_on_fault: bool = False) -> DataFrame:
+    """Append the sheet's rate entries to a Parquet changelog; return the rows rejected for a null code.
+
+    With ``stop_on_fault`` any faulty sheet row (see ``validate_rate_sheet``)
+    stops the job before anything is written. Records get the current time as
+    their timestamp, as a producer would stamp them.
+    """
+    if stop_on_fault:
+        check_rate_sheet(sheet)
+    records = publish_rates(sheet, rate_log).withColumn("timestamp", F.current_timestamp())
+    write_log(records, changelog_dir, mode="append")
+    return rejected_sheet_rows(sheet)

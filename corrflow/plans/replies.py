@@ -210,13 +210,6 @@ def reply_outages(request_log: DataFrame, reply_log: DataFrame, gap_ms: int = 30
                            F.coalesce("requests", F.lit(0)).alias("requests")))
 
 
-def timeout_flags(request_log: DataFrame, reply_log: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
-    """One row per valid keyed request record: its time and whether it timed out."""
-    return per_request(correlated(request_log, reply_log, window_ms)).select(
-        *REQUEST_ID, "request_key", "request_ts", (F.col("pairs") == 0).alias("timed_out"))
-
-
-
 def reply_delay_quantiles_approx(request_log: DataFrame, reply_log: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Daily pair count and approximate median, 90th and 99th percentile of reply delay.
 
