@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corrflow.operators.lookup import DEFAULT_BROADCAST_ROWS
 from corrflow.plans.decode import valid_replies, valid_requests
 from corrflow.plans.profiles import DEFAULT_WINDOW_MS, pair_requests, reply_side
+from corrflow.session import checkpoint_root
 
 REQUEST_ID = ["request_partition", "request_offset"]
 DAY_MS = 86_400_000
@@ -194,8 +195,11 @@ def reply_outages(request_log: DataFrame, reply_log: DataFrame, gap_ms: int = 30
     following = per_hour.withColumn("_next_first", F.lead("_first").over(Window.orderBy("_hour")))
     nxt = (inner.join(following.select("_hour", "_next_first"), "_hour")
                 .withColumn("_next", F.coalesce("_next", "_next_first")))
+    # Materialized once in the shared checkpoint folder: the size check and the join both read it.
+    checkpoint_root(request_log.sparkSession)
     outages = (nxt.filter(F.col("_next").isNotNull() & (F.col("_next") - F.col("_ms") > gap_ms))
-                  .select(F.col("_ms").alias("_start"), F.col("_next").alias("_end")))
+                  .select(F.col("_ms").alias("_start"), F.col("_next").alias("_end"))
+                  .checkpoint())
     spans = outages.withColumn("_hour", F.explode(F.sequence(F.floor(F.col("_start") / HOUR_MS),
                                                              F.floor(F.col("_end") / HOUR_MS))))
     spans = F.broadcast(spans) if spans.count() <= broadcast_rows else spans
