@@ -23,6 +23,10 @@ from corrflow.schemas import MESSAGE_FIELDS, RECORD_ID, TAG_RATE, TAG_REPLY, TAG
 ON_ERROR_FAIL = "fail"
 ON_ERROR_QUARANTINE = "quarantine"
 
+# Typed columns of the decoded request and rate tables.
+REQUEST_FIELDS_LIST = ["app_sequence", "surname", "given_name", "patronymic", "type_code", "phone_number", "email"]
+RATE_FIELDS_LIST = ["customer_segment_code", "id", "service_code", "rate", "start_date", "end_date"]
+
 
 def key_ok(tag: str, key: Column) -> Column:
     return K.int_key_ok(key) if tag == TAG_RATE else K.uuid_key_ok(key)
@@ -79,11 +83,25 @@ def _request_fields(message: Column) -> list[Column]:
     ]
 
 
-REQUEST_FIELDS = ["app_sequence", "surname", "given_name", "patronymic", "type_code", "phone_number", "email"]
+REQUEST_FIELDS = REQUEST_FIELDS_LIST
+
+
+DECODED_REQUEST_COLUMNS = ["topic", "partition", "offset", "ts", "request_key", *REQUEST_FIELDS_LIST]
+
+
+def is_decoded(df: DataFrame, columns: list[str]) -> bool:
+    """True for a table already in decoded form (as the decoded layer stores it), not a raw log."""
+    return "value" not in df.columns and all(c in df.columns for c in columns)
 
 
 def valid_requests(request_log: DataFrame, on_error: str = ON_ERROR_QUARANTINE) -> DataFrame:
-    """Accepted request records, one row each: record id, time, lower-case key and fields."""
+    """Accepted request records, one row each: record id, time, lower-case key and fields.
+
+    Takes a raw request log, or a decoded request table from the decoded
+    layer, which is returned with its columns as they are.
+    """
+    if is_decoded(request_log, DECODED_REQUEST_COLUMNS):
+        return request_log.select(*DECODED_REQUEST_COLUMNS)
     typed = (inspect_log(request_log, TAG_REQUEST)
              .withColumn("_m", W.message_struct("_v", TAG_REQUEST))
              .select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "reason",
@@ -97,8 +115,16 @@ def decode_requests(request_log: DataFrame, on_error: str = ON_ERROR_QUARANTINE)
     return valid_requests(request_log, on_error).select("partition", "offset", "ts", "request_key", *REQUEST_FIELDS)
 
 
+DECODED_REPLY_COLUMNS = ["topic", "partition", "offset", "ts", "request_key", "app_number"]
+
+
 def valid_replies(reply_log: DataFrame, on_error: str = ON_ERROR_QUARANTINE) -> DataFrame:
-    """Accepted reply records that carry a value (tombstones skipped), one row each."""
+    """Accepted reply records that carry a value (tombstones skipped), one row each.
+
+    Takes a raw reply log or a decoded reply table from the decoded layer.
+    """
+    if is_decoded(reply_log, DECODED_REPLY_COLUMNS):
+        return reply_log.select(*DECODED_REPLY_COLUMNS)
     v = F.col("_v")
     typed = (inspect_log(reply_log, TAG_REPLY)
              .select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "reason",
@@ -114,11 +140,19 @@ def decode_replies(reply_log: DataFrame, on_error: str = ON_ERROR_QUARANTINE) ->
     return valid_replies(reply_log, on_error).select("partition", "offset", "ts", "request_key", "app_number")
 
 
-RATE_FIELDS = ["customer_segment_code", "id", "service_code", "rate", "start_date", "end_date"]
+RATE_FIELDS = RATE_FIELDS_LIST
+
+
+DECODED_RATE_COLUMNS = ["topic", "partition", "offset", "ts", "segment_key", "is_delete", *RATE_FIELDS_LIST]
 
 
 def rate_changelog(rate_log: DataFrame, on_error: str = ON_ERROR_QUARANTINE) -> DataFrame:
-    """Accepted rate changelog records, entries and deletes, one row each."""
+    """Accepted rate changelog records, entries and deletes, one row each.
+
+    Takes a raw rate log or a decoded changelog table from the decoded layer.
+    """
+    if is_decoded(rate_log, DECODED_RATE_COLUMNS):
+        return rate_log.select(*DECODED_RATE_COLUMNS)
     v = F.col("_v")
     delete = F.col("value").isNull() | W.is_json_null(v)
     spec = MESSAGE_FIELDS[TAG_RATE]
