@@ -39,6 +39,10 @@ def credit_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.credit_profiles(*_logs(spark, tables_dir, REQUEST_LOG, REPLY_LOG, RATE_LOG))
 
 
+def wallclock_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.wallclock_profiles(*_logs(spark, tables_dir, REQUEST_LOG, REPLY_LOG, RATE_LOG))
+
+
 def reserve_app_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.reserve_app_numbers(*_logs(spark, tables_dir, REQUEST_LOG))
 

@@ -115,6 +115,22 @@ def credit_profiles(request_log: DataFrame, reply_log: DataFrame, rate_log: Data
                          current_rates(rate_log, on_error), window_ms, segment, clock)
 
 
+def wallclock_profiles(request_log: DataFrame, reply_log: DataFrame, rate_log: DataFrame,
+                       window_ms: int = DEFAULT_WINDOW_MS, on_error: str = ON_ERROR_QUARANTINE) -> DataFrame:
+    """Credit profiles with requests and replies timed by their arrival at a live consumer.
+
+    The service stamps each record with the consumer's clock on arrival. For
+    a log consumed as it is written, that clock reads the latest record time
+    already delivered in the record's partition, so late records pair by the
+    time they arrived rather than the time they were produced. The arrival
+    times are derived from the logs (see ``stamp_arrival_time``), which keeps
+    the result repeatable.
+    """
+    from corrflow.plans.log_health import stamp_arrival_time
+    return credit_profiles(stamp_arrival_time(request_log), stamp_arrival_time(reply_log), rate_log,
+                           window_ms, on_error=on_error)
+
+
 def lookup_rates_rows(request_log: DataFrame, reply_log: DataFrame, rate_log: DataFrame,
                       segment: int | Column | None = DEFAULT_SEGMENT) -> DataFrame:
     """The rate each unpriced profile row gets from the current rate table."""

@@ -64,3 +64,14 @@ def test_heavy_hitters_within_bounds(spark, data_dir):
             assert key not in got
     for key, est in got.items():
         assert abs(est - exact[key]) <= 0.05 * exact[key] or abs(est - exact[key]) <= 1 / 51
+
+
+def test_arrival_time_is_latest_time_seen_in_partition(spark):
+    times = [0, 100_000, 200_000, 50_000, 300_000, 150_000]
+    rows = [(b"k", b"v", 0, i, at(t)) for i, t in enumerate(times)] + [(b"k", b"v", 1, 0, at(10))]
+    stamped = {(r.partition, r.offset): r.timestamp
+               for r in L.stamp_arrival_time(log(spark, "t", rows), block_offsets=2).collect()}
+    expected = [0, 100_000, 200_000, 200_000, 300_000, 300_000]
+    assert {k: v for k, v in stamped.items() if k[0] == 0} == \
+        {(0, i): at(t).replace(tzinfo=None) for i, t in enumerate(expected)}
+    assert stamped[(1, 0)] == at(10).replace(tzinfo=None)
