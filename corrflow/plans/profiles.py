@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from corrflow.functions import keys as K
 from corrflow.functions import wire as W
 from corrflow.operators.interval_join import interval_left_join
-from corrflow.operators.latest import latest_per_key
 from corrflow.operators.lookup import lookup_left_join
 from corrflow.plans.decode import ON_ERROR_QUARANTINE, valid_replies, valid_requests
 from corrflow.plans.rates import current_rates
