@@ -1,7 +1,9 @@
 """Connected components of an undirected graph by iterative min-label propagation.
 
 Each round sends every node's label to its neighbours and keeps the least
-label seen; the component label converges to the least node id in it. The
+label seen, then lets every node take its label's own label (pointer
+jumping), so chains shorten by half each round; the component label
+converges to the least node id in it. The
 minimum is a partial aggregate, so a node with many edges (a hot key) is
 reduced map-side. Lineage is cut after every round with a reliable
 checkpoint in the session's shared checkpoint folder, so a lost executor
@@ -35,7 +37,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     labels = all_nodes.distinct().withColumn("component", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         sent = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "component")
-        updated = (labels.unionByName(sent).groupBy("node").agg(F.min("component").alias("component"))
+        spread = labels.unionByName(sent).groupBy("node").agg(F.min("component").alias("component"))
+        # Pointer jumping: also take the label of one's label, which halves chain lengths each round.
+        parent = spread.select(F.col("node").alias("_p"), F.col("component").alias("_pc"))
+        updated = (spread.join(parent, spread["component"] == parent["_p"], "left")
+                         .select("node", F.least("component", F.coalesce("_pc", "component")).alias("component"))
                          .checkpoint())
         changed = (updated.join(labels.withColumnRenamed("component", "_old"), "node")
                           .filter(F.col("component") != F.col("_old")).limit(1).count())
