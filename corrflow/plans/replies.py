@@ -89,8 +89,9 @@ def late_replies(request_log: DataFrame, reply_log: DataFrame, window_ms: int =
     directly, and later days contribute only their first reply per key.
     """
     requests = valid_requests(request_log)
-    replies = reply_side(valid_replies(reply_log))
-    pairs = pair_requests(requests, valid_replies(reply_log), window_ms)
+    decoded_replies = valid_replies(reply_log)
+    replies = reply_side(decoded_replies)
+    pairs = pair_requests(requests, decoded_replies, window_ms)
     timed_out = (pairs.filter(~F.col("matched"))
                       .select("request_key", *REQUEST_ID, "request_ts")
                       .withColumn("_close_ms", F.unix_millis("request_ts") + window_ms)
