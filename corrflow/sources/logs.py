@@ -38,8 +38,13 @@ def spread_input(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) plan the scan as it is.
+        return df
+    if splits < slots:
         return df.repartition(slots, *(by or RECORD_ID))
     return df
 
