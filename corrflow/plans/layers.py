@@ -22,18 +22,21 @@ TABLES = ("requests", "replies", "rate_changelog")
 
 def write_decoded(request_log: DataFrame, reply_log: DataFrame, rate_log: DataFrame, out_dir: str,
                   on_error: str = ON_ERROR_QUARANTINE) -> None:
-    """Write decoded requests and replies (partitioned by day), the rate changelog and the quarantine."""
+    """Write decoded requests and replies (partitioned by day), the rate changelog and the quarantine.
+
+    ``out_dir`` must not hold these tables yet; existing data is never replaced.
+    """
     day = F.to_date("ts").alias("day")
     (valid_requests(request_log, on_error).withColumn("day", day)
-        .write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_dir, "requests")))
+        .write.mode("errorifexists").partitionBy("day").parquet(os.path.join(out_dir, "requests")))
     (valid_replies(reply_log, on_error).withColumn("day", day)
-        .write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_dir, "replies")))
-    rate_changelog(rate_log, on_error).write.mode("overwrite").parquet(os.path.join(out_dir, "rate_changelog"))
+        .write.mode("errorifexists").partitionBy("day").parquet(os.path.join(out_dir, "replies")))
+    rate_changelog(rate_log, on_error).write.mode("errorifexists").parquet(os.path.join(out_dir, "rate_changelog"))
     if on_error == ON_ERROR_QUARANTINE:
         rejected = (quarantine_rows(request_log, TAG_REQUEST).unionByName(quarantine_rows(reply_log, TAG_REPLY))
                     .unionByName(quarantine_rows(rate_log, TAG_RATE))
                     .withColumn("day", F.to_date("timestamp")))
-        rejected.write.mode("overwrite").partitionBy("topic", "day").parquet(os.path.join(out_dir, "quarantine"))
+        rejected.write.mode("errorifexists").partitionBy("topic", "day").parquet(os.path.join(out_dir, "quarantine"))
 
 
 def read_decoded(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:

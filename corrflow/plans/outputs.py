@@ -19,7 +19,7 @@ from corrflow.plans.profiles import (DEFAULT_WINDOW_MS, apply_rate, audit_rows,
 from corrflow.plans.rates import check_rate_sheet, current_rates, publish_rates, rejected_sheet_rows
 from corrflow.sources.logs import write_log
 from corrflow.schemas import PROFILE_COLUMNS, PROFILE_KEY, TAG_RATE, TAG_REPLY, TAG_REQUEST
-from corrflow.session import checkpoint_root, list_names, path_exists
+from corrflow.session import checkpoint_root, list_names, path_exists, write_batch_once
 
 
 def run_profile_service(spark: SparkSession, request_log: DataFrame, reply_log: DataFrame, rate_log: DataFrame,
@@ -31,21 +31,22 @@ def run_profile_service(spark: SparkSession, request_log: DataFrame, reply_log:
     replies = valid_replies(reply_log, on_error).checkpoint()
     rates = current_rates(rate_log, on_error)
 
-    reservations(requests).write.mode("overwrite").parquet(os.path.join(out_dir, "reservations"))
+    # Writes refuse an existing folder: the caller names a fresh output folder for each run.
+    reservations(requests).write.mode("errorifexists").parquet(os.path.join(out_dir, "reservations"))
 
     pairs = pair_requests(requests, replies, window_ms, extra=("given_name",)).checkpoint()
     profiles = apply_rate(lookup_rates(build_profiles(pairs), rates))
-    profile_message(profiles).write.mode("overwrite").parquet(os.path.join(out_dir, "profiles"))
+    profile_message(profiles).write.mode("errorifexists").parquet(os.path.join(out_dir, "profiles"))
 
     stage_counts = Observation("audit")
     audit = audit_rows(requests, pairs).observe(
         stage_counts, *[F.count_if(F.col("stage") == s).alias(s) for s in ("accepted", "transformed", "processed")])
-    audit.write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
+    audit.write.mode("errorifexists").parquet(os.path.join(out_dir, "audit"))
 
     if on_error == ON_ERROR_QUARANTINE:
         rejected = (quarantine_rows(request_log, TAG_REQUEST).unionByName(quarantine_rows(reply_log, TAG_REPLY))
                     .unionByName(quarantine_rows(rate_log, TAG_RATE)))
-        rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     return dict(stage_counts.get)
 
 
@@ -101,9 +102,11 @@ def merge_profiles(spark: SparkSession, table_dir: str, batch: DataFrame, versio
                         F.sum("profile_count").alias("profile_count"))
                    .select(*[F.col("_w")[c].alias(c) for c in PROFILE_COLUMNS], "profile_count"))
     target = os.path.join(table_dir, f"v={version}")
-    merged.write.mode("overwrite").parquet(os.path.join(target, "current"))
     all_ids = fresh_ids if seen is None else seen.unionByName(fresh_ids)
-    all_ids.write.mode("overwrite").parquet(os.path.join(target, "ids"))
+    # A version is complete once its ids are written; a complete version is never rewritten.
+    if not path_exists(spark, os.path.join(target, "ids", "_SUCCESS")):
+        write_batch_once(merged, os.path.join(target, "current"))
+        write_batch_once(all_ids, os.path.join(target, "ids"))
     return spark.read.parquet(os.path.join(target, "current"))
 
 

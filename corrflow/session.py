@@ -96,3 +96,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def write_batch_once(df, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write one batch's output to its own folder exactly once.
+
+    A folder that already holds a complete write (``_SUCCESS``) is left as it
+    is and nothing is written: the batch was done before a retry or restart.
+    Only an incomplete earlier attempt at this same batch folder is replaced.
+    Returns whether this call wrote the batch.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return False
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True

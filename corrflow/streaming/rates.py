@@ -20,7 +20,7 @@ from corrflow.operators.latest import latest_per_key
 from corrflow.plans.decode import RATE_FIELDS
 from corrflow.plans.rates import keyed_rate_changelog
 from corrflow.schemas import CURRENT_RATE_COLUMNS
-from corrflow.session import list_names, path_exists
+from corrflow.session import list_names, path_exists, write_batch_once
 
 SNAPSHOT_COLUMNS = ["segment_key", "offset", "partition", "ts", "is_delete", *RATE_FIELDS]
 DONE_MARKER = "_SUCCESS"
@@ -47,7 +47,7 @@ def rate_batch_writer(table_dir: str):
         previous = latest_snapshot(spark, table_dir, before=batch_id)
         merged = changes if previous is None else previous.select(*SNAPSHOT_COLUMNS).unionByName(changes)
         snapshot = latest_per_key(merged, "segment_key", ["offset", "partition"]).select(*SNAPSHOT_COLUMNS)
-        snapshot.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
+        write_batch_once(snapshot, os.path.join(table_dir, f"batch_id={batch_id}"))
     return write
 
 
