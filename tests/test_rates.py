@@ -84,3 +84,15 @@ def test_asof_rate_matches_scan(spark, data_dir):
             state, obj = B.parse(versions[i]["value"])
             expected = None if obj is None or obj.get("rate") is None else float(obj["rate"])
         assert rate == expected
+
+
+def test_lookup_by_segment_column_keeps_every_row(spark):
+    rates = R.current_rates(log(spark, "r", [
+        (int_key(1), rate_value(1, 1.5), 0, 0, at(0)), (int_key(2), rate_value(2, None), 0, 1, at(1)),
+        (int_key(3), rate_value(3, 3.5), 0, 2, at(2)), (int_key(3), None, 0, 3, at(3)),
+        (int_key(-2), rate_value(-2, 9.0, end=(2020, 1, 1)), 0, 4, at(4))]))
+    probe = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, None), (5, 7), (6, -2), (7, 1)], "id int, seg int")
+    from corrflow.plans import profiles as P
+    got = {r.id: (r.segment_code_id, r.rate) for r in P.lookup_rates(probe, rates, F.col("seg")).collect()}
+    assert got == {1: (1, 1.5), 2: (2, None), 3: (3, None), 4: (None, None), 5: (7, None), 6: (-2, 9.0),
+                   7: (1, 1.5)}
