@@ -101,17 +101,20 @@ def late_replies(request_log: DataFrame, reply_log: DataFrame, window_ms: int =
                   .withColumn("_r", F.struct("reply_ts", "reply_partition", "reply_offset", "app_number")))
     near = (timed_out.join(rep, (timed_out["request_key"] == rep["reply_key"]) & (timed_out["_day"] == rep["_day"])
                            & (rep["_ms"] > timed_out["_close_ms"]))
-                     .select(*REQUEST_ID, "_r"))
+                     .select("request_key", *REQUEST_ID, "request_ts", "_r"))
     first_per_day = rep.groupBy("reply_key", "_day").agg(F.min("_r").alias("_r"))
     far = (timed_out.join(first_per_day, (timed_out["request_key"] == first_per_day["reply_key"])
                           & (first_per_day["_day"] > timed_out["_day"]))
-                    .select(*REQUEST_ID, "_r"))
-    first = near.unionByName(far).groupBy(*REQUEST_ID).agg(F.min("_r").alias("_r"))
-    return (timed_out.join(first, REQUEST_ID)
-                     .select("request_key", *REQUEST_ID, "request_ts", F.col("_r.reply_partition").alias("reply_partition"),
-                             F.col("_r.reply_offset").alias("reply_offset"), F.col("_r.reply_ts").alias("reply_ts"),
-                             (F.unix_millis(F.col("_r.reply_ts")) - F.unix_millis("request_ts")).alias("late_by_ms"),
-                             F.col("_r.app_number").alias("app_number")))
+                    .select("request_key", *REQUEST_ID, "request_ts", "_r"))
+    # The request's key and time ride along, so no join back to the timed-out requests is needed.
+    first = (near.unionByName(far).groupBy(*REQUEST_ID)
+                 .agg(F.first("request_key").alias("request_key"), F.first("request_ts").alias("request_ts"),
+                      F.min("_r").alias("_r")))
+    return first.select("request_key", *REQUEST_ID, "request_ts",
+                        F.col("_r.reply_partition").alias("reply_partition"),
+                        F.col("_r.reply_offset").alias("reply_offset"), F.col("_r.reply_ts").alias("reply_ts"),
+                        (F.unix_millis(F.col("_r.reply_ts")) - F.unix_millis("request_ts")).alias("late_by_ms"),
+                        F.col("_r.app_number").alias("app_number"))
 
 
 def orphan_replies(request_log: DataFrame, reply_log: DataFrame) -> DataFrame:
