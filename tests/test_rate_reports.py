@@ -83,3 +83,12 @@ def test_flagship_plan_shape(spark, data_dir):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastHashJoin" in plan
     assert "_l_bucket" in plan
+
+
+def test_backfill_pushes_time_filters_to_the_scan(spark, data_dir):
+    df = catalog.backfill_profiles(spark, f"{data_dir}/sf0.01", "2024-02-01 00:00:00", "2024-03-01 00:00:00")
+    scans = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line]
+    request_scan = [s for s in scans if "request_log" in s][0]
+    reply_scan = [s for s in scans if "reply_log" in s][0]
+    assert "GreaterThanOrEqual(timestamp,2024-02-01 00:00:00.0)" in request_scan
+    assert "GreaterThanOrEqual(timestamp,2024-01-31 23:59:57.0)" in reply_scan
