@@ -92,3 +92,10 @@ def test_backfill_pushes_time_filters_to_the_scan(spark, data_dir):
     reply_scan = [s for s in scans if "reply_log" in s][0]
     assert "GreaterThanOrEqual(timestamp,2024-02-01 00:00:00.0)" in request_scan
     assert "GreaterThanOrEqual(timestamp,2024-01-31 23:59:57.0)" in reply_scan
+
+
+def test_reports_without_values_do_not_read_them(spark, data_dir):
+    for name in ("hot_keys", "offset_gaps", "late_arrivals"):
+        plan = getattr(catalog, name)(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+        schemas = [line[line.find("ReadSchema"):] for line in plan.split("\n") if "ReadSchema" in line]
+        assert schemas and all("value:binary" not in s for s in schemas), name
