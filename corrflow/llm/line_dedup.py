@@ -10,6 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corrflow.operators.lookup import lookup_left_join
+from corrflow.session import checkpoint_root
+
+
+# Sites whose boilerplate is sent to every task; beyond that the pages are joined by site.
+BROADCAST_SITES = 10_000
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -51,12 +58,15 @@ def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source",
     of boilerplate alone becomes empty. Repeated rows count as pages of their
     own. An existing column ``lines_dropped`` is replaced.
     """
+    checkpoint_root(pages.sparkSession)
     found = (boilerplate_lines(pages, text, site, max_share, min_pages)
-             .select(F.col("site").alias("_boilerplate_site"), F.col("lines").alias("_boilerplate")))
+             .select(F.col("site").alias("_boilerplate_site"), F.col("lines").alias("_boilerplate")).checkpoint())
     lines = _lines(F.col(text))
     kept = F.filter(lines, lambda line: ~F.array_contains(F.col("_boilerplate"), F.xxhash64(line)))
     marked = F.col("_boilerplate").isNotNull() & F.col(text).isNotNull()
-    joined = pages.join(found, F.col(site).cast("string").eqNullSafe(F.col("_boilerplate_site")), "left")
+    # Usually few sites have boilerplate; counted first, they spare the pages a shuffle.
+    same_site = F.col(site).cast("string").eqNullSafe(F.col("_boilerplate_site"))
+    joined = lookup_left_join(pages, found, same_site, broadcast_rows=BROADCAST_SITES)
     return (joined.withColumn("_kept", F.when(marked, kept))
                   .withColumn("lines_dropped", F.when(marked, F.size(lines) - F.size("_kept")).otherwise(F.lit(0)))
                   .withColumn(text, F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text)))
