@@ -11,9 +11,12 @@ from one block to the next. Nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,11 @@ from pyspark.sql import functions as F
 from corrflow.llm import words as W
 
 BLOCK_TEXTS = 1000
-KEPT_WORDS = 1_000_000
+# Words whose ids a worker process keeps at most before it starts anew.
+KEPT_WORDS = 700_000
+
+# A mark right after a letter.
+_MARK = re.compile(rb"(?<=[a-z])[.,]")
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long, "
           "sequence_id long, offset long")
@@ -40,7 +47,11 @@ class Limits:
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never merges across a space; each different word is encoded once."""
+    """Ids of whole texts from a lower-casing tokenizer that never merges across a space or from a letter to a mark.
+
+    Each different word is encoded once. A mark after a letter starts a word of
+    its own here, and A-Z are lower-cased first, so that fewer words differ.
+    """
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
@@ -49,25 +60,30 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number: dict[bytes, int] = {}
         self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.number) > KEPT_WORDS:
             self._forget()
-        new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in self.number]
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        split = [_MARK.sub(rb" \g<0>", t.encode().lower().replace(b"\n", b" ")).split(b" ") for t in texts]
+        words = list(chain.from_iterable(split))
+        new = list(set(words).difference(self.number))
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in coded for i in ids), np.uint32)])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(ids) for ids in coded], dtype=np.int64)])
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-            sizes = self.first[at + 1] - self.first[at]
-            ends = np.cumsum(sizes)
-            out.append(self.ids[np.arange(ends[-1]) + np.repeat(self.first[at] - ends + sizes, sizes)])
-        return out
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(list(map(len, coded)), dtype=np.int64)])
+        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        sizes = self.first[at + 1] - self.first[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[at] - ends[:-1], sizes)]
+        return np.split(ids, ends[np.cumsum(list(map(len, split)))[:-1]]) if split else []
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(file: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so that later tasks know most words."""
+    return WordTokenizer(file)
 
 
 class Packer:
@@ -143,7 +159,7 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str =
     columns are ignored. ``tokenizer_file`` is read by every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = _tokenizer(tokenizer_file)
         packer = Packer(limits, cut, TaskContext.get().partitionId() << 36)
         names: list = []
         ids: list[np.ndarray] = []
@@ -159,7 +175,8 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str =
             for a, b in W.text_blocks(batch.column(2)):
                 for at in range(a, b, BLOCK_TEXTS):
                     part = batch.slice(at, min(BLOCK_TEXTS, b - at))
-                    before, own = (tokenizer.encode([t or "" for t in part.column(k).to_pylist()]) for k in (1, 2))
+                    own = tokenizer.encode([t or "" for t in part.column(2).to_pylist()])
+                    before = tokenizer.encode([t or "" for t in part.column(1).to_pylist()]) if prompt else [own[0][:0]] * len(own)
                     # Keep the examples of the open sequence, numbered anew, and add the block's.
                     old = {i: k for k, i in enumerate(dict.fromkeys(i for i, _, _ in packer.open))}
                     packer.open = [(old[i], *rest) for i, *rest in packer.open]
