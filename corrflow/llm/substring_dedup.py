@@ -175,19 +175,19 @@ def _anchor_rows(texts: DataFrame, min_words: int) -> DataFrame:
     return found.select("key", F.explode("anchors").alias("anchor"))
 
 
-def _passage_rows(texts: DataFrame, min_words: int) -> DataFrame:
+def _passage_rows(texts: DataFrame, text_at: int, min_words: int) -> DataFrame:
     """``key, start, name, passage``: runs of windows with one repeated anchor, named by it.
 
-    ``texts`` has ``common``, the text's repeated anchors with their counts.
-    Passages hold their words joined by one space.
+    The last two columns of ``texts`` are the text's ``key`` and ``common``, its
+    repeated anchors with their counts. Passages hold their words joined by one space.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, split, hashes in _texts(batches, 1):
+        for part, split, hashes in _texts(batches, text_at):
             data = split.data.tobytes()
             rows, starts, names, passages = [], [], [], []
             for i in range(part.num_rows):
                 at, to = split.first[i], split.first[i + 1]
-                known = part.column(2)[i].values.flatten()
+                known = part.column(part.num_columns - 1)[i].values.flatten()
                 known, counts = (x.to_numpy(zero_copy_only=False) for x in known)
                 order = np.argsort(known)
                 known, counts = known[order], counts[order]
@@ -208,11 +208,11 @@ def _passage_rows(texts: DataFrame, min_words: int) -> DataFrame:
                 passages += [b" ".join(data[a:b].split())
                              for a, b in zip(split.start[at + first].tolist(), split.end[at + last + min_words - 1].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(rows, pa.int64())), pa.array(np.concatenate(starts), pa.int32()),
+                [part.column(part.num_columns - 2).take(pa.array(rows, pa.int64())), pa.array(np.concatenate(starts), pa.int32()),
                  pa.array(np.concatenate(names), pa.int64()), pa.array(passages, pa.binary()).cast(pa.string())],
                 ["key", "start", "name", "passage"])
 
-    return texts.select("key", "text", "common").mapInArrow(run, "key struct<a:long,b:long>, start int, name long, passage string")
+    return texts.mapInArrow(run, "key struct<a:long,b:long>, start int, name long, passage string")
 
 
 def _search_shard(min_words: int):
@@ -230,11 +230,12 @@ def repeated_windows_of_texts(docs: DataFrame, text: str = "text", min_words: in
     mask each: bit b is set if the window b words further on is repeated.
     """
     shards = docs.count() // DOCS_PER_SHARD + 1
-    texts = docs.filter(F.col(text).isNotNull()).select(text_key(text).alias("key"), F.col(text).cast("string").alias("text"))
-    anchors = _anchor_rows(texts, min_words)
+    keyed = docs.withColumn("_key", text_key(text))
+    anchors = _anchor_rows(keyed.select(F.col("_key").alias("key"), F.col(text).cast("string").alias("text")), min_words)
     common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
     hits = anchors.join(common, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "n")).alias("common"))
-    passages = (_passage_rows(texts.join(hits, "key"), min_words)
+    # Joined with all their columns, so that one shuffle of the texts serves this and the final join.
+    passages = (_passage_rows(keyed.join(hits, keyed["_key"] == hits["key"]), keyed.columns.index(text), min_words)
                 .withColumn("passage_key", F.struct(F.xxhash64("name", "passage").alias("a"), F.xxhash64("passage", "name").alias("b"))))
     # Equal passages are merged before they are sent, and searched once.
     distinct = (passages.groupBy("passage_key").agg(F.count("*").alias("n"), F.first("name").alias("name"), F.first("passage").alias("passage"))
@@ -290,7 +291,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", min_words: int = 35) ->
     """
     found = repeated_windows_of_texts(docs, text, min_words)
     cut = F.arrow_udf(_cut(min_words), "text string, n_words long, n_removed long")
-    joined = docs.withColumn("_key", text_key(text)).join(found.select(F.col("key").alias("_key"), "windows").withColumnRenamed("windows", "_windows"), "_key", "left")
+    keyed, found = docs.withColumn("_key", text_key(text)), found.withColumnsRenamed({"key": "_found_key", "windows": "_windows"})
+    joined = keyed.join(found, F.col("_key") == F.col("_found_key"), "left")
     return (joined.withColumn("_cut", cut(F.col(text).cast("string"), F.col("_windows")))
                   .withColumns({text: F.col("_cut.text"), "n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed")})
                   .select(*[c for c in docs.columns if c not in ("n_words", "n_removed")], "n_words", "n_removed"))
