@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from corrflow.session import checkpoint_root
+
 SLOTS = 32
 ROWS_PER_BLOCK = 1000
 
@@ -108,6 +110,7 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     ``near_next`` (likeness to the next document). Each row of ``docs`` gives
     one row; a null text counts as empty; a single document is its own next.
     """
+    checkpoint_root(docs.sparkSession)
     rows = with_next_text(docs, doc_id, text)
     length = F.char_length("text")
     third = F.floor(length / 3).cast("int")
@@ -119,7 +122,7 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     drawn = fingerprints(both, keys, "body", slots)
     pairs = drawn.groupBy("block", "at").agg(
         *[F.first(c).alias(c) for c in ("doc_id", "next_block", "next_at", "n_chars")], F.max("sha256").alias("edited_sha256"),
-        F.max(F.when(~F.col("edited"), F.col("samples"))).alias("own"), F.max(F.when(F.col("edited"), F.col("samples"))).alias("changed"))
+        F.max(F.when(~F.col("edited"), F.col("samples"))).alias("own"), F.max(F.when(F.col("edited"), F.col("samples"))).alias("changed")).checkpoint()
     following = pairs.select(F.col("block").alias("next_block"), F.col("at").alias("next_at"), F.col("own").alias("following"))
     return pairs.join(following, ["next_block", "next_at"]).select(
         "doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own")).alias("fingerprint"),
