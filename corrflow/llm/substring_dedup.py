@@ -178,8 +178,8 @@ def _anchor_rows(texts: DataFrame, min_words: int) -> DataFrame:
 def _passage_rows(texts: DataFrame, text_at: int, min_words: int) -> DataFrame:
     """``key, start, name, passage``: runs of windows with one repeated anchor, named by it.
 
-    The last two columns of ``texts`` are the text's ``key`` and ``common``, its
-    repeated anchors with their counts. Passages hold their words joined by one space.
+    The last two columns of ``texts`` are the text's key and its repeated anchors
+    with their counts. Passages hold their words joined by one space.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, split, hashes in _texts(batches, text_at):
@@ -233,9 +233,9 @@ def repeated_windows_of_texts(docs: DataFrame, text: str = "text", min_words: in
     keyed = docs.withColumn("_key", text_key(text))
     anchors = _anchor_rows(keyed.select(F.col("_key").alias("key"), F.col(text).cast("string").alias("text")), min_words)
     common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    hits = anchors.join(common, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "n")).alias("common"))
+    hits = anchors.join(common, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "n")).alias("_common")).withColumnRenamed("key", "_hit_key")
     # Joined with all their columns, so that one shuffle of the texts serves this and the final join.
-    passages = (_passage_rows(keyed.join(hits, keyed["_key"] == hits["key"]), keyed.columns.index(text), min_words)
+    passages = (_passage_rows(keyed.join(hits, F.col("_key") == F.col("_hit_key")), keyed.columns.index(text), min_words)
                 .withColumn("passage_key", F.struct(F.xxhash64("name", "passage").alias("a"), F.xxhash64("passage", "name").alias("b"))))
     # Equal passages are merged before they are sent, and searched once.
     distinct = (passages.groupBy("passage_key").agg(F.count("*").alias("n"), F.first("name").alias("name"), F.first("passage").alias("passage"))
