@@ -23,9 +23,10 @@ from corrflow.schemas import MESSAGE_FIELDS
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 INT_ARRAY_PATTERN = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT)>$"
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z ends a text; $ would also match before a last line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Reasons a record is rejected, in the order they are checked.
 REASONS = ["bad_key", "null_value", "bad_json", "missing_tag", "wrong_tag",
@@ -39,7 +40,10 @@ def _col(c) -> Column:
 def parse_json_value(value) -> Column:
     """Parse a BINARY message value into a VARIANT; null when it is not UTF-8 JSON."""
     value = _col(value)
-    return F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
+    # The parser stops after the first JSON value. Inside brackets, anything that follows it is an error or a second element.
+    alone = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    single = F.variant_get(alone, "$[1]", "variant").isNull()
+    return F.when(F.is_valid_utf8(value) & single, F.variant_get(alone, "$[0]", "variant"))
 
 
 def json_type(v, path: str) -> Column:
@@ -254,34 +258,6 @@ def reason_from_checks(tag: str, null_value_rejected: bool) -> Column:
     return reason
 
 
-def reject_reason(value, v, tag: str, key_ok: Column, null_value_rejected: bool) -> Column:
-    """First reason the service would reject a record, or null when it accepts it (one expression).
-
-    ``null_value_rejected`` makes a null or JSON-null value a fault (requests);
-    elsewhere such values are tombstones and pass. Jobs over whole logs use
-    ``reject_checks`` and ``reason_from_checks`` instead, which evaluate each
-    check once.
-    """
-    value, v = _col(value), _col(v)
-    tombstone = value.isNull() | is_json_null(v)
-    tag_text = message_tag(v)
-    reason = F.when(~key_ok, F.lit("bad_key"))
-    if null_value_rejected:
-        reason = reason.when(tombstone, F.lit("null_value"))
-    else:
-        reason = reason.when(tombstone, F.lit(None).cast("string"))
-    reason = (reason
-              .when(object_keys(v).isNull(), F.lit("bad_json"))
-              .when(tag_text.isNull(), F.lit("missing_tag"))
-              .when(tag_text != F.lit(tag), F.lit("wrong_tag"))
-              .when(F.size(unknown_field_paths(v, tag)) > 0, F.lit("unknown_field"))
-              .when(~fields_ok(v, tag), F.lit("bad_value")))
-    if "participant" in MESSAGE_FIELDS[tag]:
-        participant = F.variant_get(v, "$.participant", "variant")
-        reason = reason.when(participant.isNull() | F.is_variant_null(participant), F.lit("null_participant"))
-    return reason
-
-
 _SPARK_KIND = {"string": "string", "int": "int", "bigint": "bigint", "double": "double",
                "boolean": "boolean", "date": "string", "pairs": "array<struct<key:string,value:string>>"}
 

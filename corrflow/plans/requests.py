@@ -31,7 +31,7 @@ def requests_per_phone(request_log: DataFrame) -> DataFrame:
 def contact_completeness(request_log: DataFrame) -> DataFrame:
     """Daily share of valid requests with an email, a patronymic and each kind of contact type."""
     def filled(c):
-        return F.col(c).isNotNull() & (F.length(F.trim(F.col(c))) > 0)
+        return F.coalesce(F.col(c).rlike(r"(?U)\S"), F.lit(False))
     return (valid_requests(request_log)
             .groupBy(F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(filled("email")).alias("with_email"),

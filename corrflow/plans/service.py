@@ -9,10 +9,10 @@ from corrflow.functions import wire as W
 from corrflow.operators.asof import asof_left_join
 from corrflow.operators.components import connected_components
 from corrflow.operators.lookup import lookup_left_join
-from corrflow.plans.decode import quarantine_rows, rate_changelog, valid_replies, valid_requests
+from corrflow.plans.decode import inspect_log, quarantine_rows, rate_changelog, valid_replies, valid_requests
 from corrflow.plans.profiles import DEFAULT_SEGMENT, pair_requests, profiles_from
 from corrflow.plans.rates import current_rates, current_rates_from_changelog, rate_message
-from corrflow.schemas import PROFILE_KEY, TAG_RATE, TAG_REPLY, TAG_REQUEST
+from corrflow.schemas import PROFILE_KEY, RECORD_ID, TAG_RATE, TAG_REPLY, TAG_REQUEST
 
 
 def application_identity_groups(request_log: DataFrame, reply_log: DataFrame) -> DataFrame:
@@ -100,27 +100,15 @@ def expired_rate_usage(request_log: DataFrame, reply_log: DataFrame, rate_log: D
                                          "end_date")
 
 
-def encode_requests(requests: DataFrame) -> DataFrame:
-    message = F.struct(
-        F.col("app_sequence").alias("appSequence"),
-        F.struct(
-            F.col("surname").alias("surname"), F.col("given_name").alias("name"),
-            F.col("patronymic").alias("patronymic"),
-            F.struct(F.col("type_code").alias("typeCode"), F.col("phone_number").alias("phoneNumber"),
-                     F.col("email").alias("email")).alias("contact")).alias("participant"))
-    return requests.select("topic", "partition", "offset", F.lit(TAG_REQUEST).alias("tag"),
-                           W.encode_message(TAG_REQUEST, message).alias("value"))
-
-
 def encode_tagged_log(log: DataFrame, tag: str) -> DataFrame:
-    """Decoded records of a log written back in the service's compact tagged-JSON form."""
-    if tag == TAG_REQUEST:
-        return encode_requests(valid_requests(log))
-    if tag == TAG_REPLY:
-        replies = valid_replies(log)
-        message = F.struct(F.col("app_number").alias("reservedAppNumber"))
-        return replies.select("topic", "partition", "offset", F.lit(TAG_REPLY).alias("tag"),
-                              W.encode_message(TAG_REPLY, message).alias("value"))
+    """Accepted records of a log written back in the service's compact tagged-JSON form; deletes keep a null value."""
+    if tag in (TAG_REQUEST, TAG_REPLY):
+        inspected = inspect_log(log, tag)
+        # The whole nested message, so that an object that is null stays one.
+        message = F.when(~W.is_json_null("_v"), W.message_struct("_v", tag))
+        typed = inspected.select("topic", "partition", "offset", "reason", message.alias("_m")).dropDuplicates(RECORD_ID)
+        return typed.filter(F.col("reason").isNull()).select("topic", "partition", "offset", F.lit(tag).alias("tag"),
+                                                             W.encode_message(tag, F.col("_m")).alias("value"))
     if tag == TAG_RATE:
         rates = rate_message(rate_changelog(log))
         value = F.when(~F.col("is_delete"), W.encode_message(TAG_RATE, F.col("_msg")))

@@ -13,10 +13,10 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-UUID = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
-INT_TEXT = re.compile(r"^-?[0-9]+$")
-NUM_TEXT = re.compile(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+UUID = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
+INT_TEXT = re.compile(r"^-?[0-9]+")
+NUM_TEXT = re.compile(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 REQUEST = {"appSequence": "s", "participant": {"surname": "s", "name": "s", "patronymic": "s",
                                                "contact": {"typeCode": "s", "phoneNumber": "s", "email": "s"}}}
@@ -52,7 +52,7 @@ def parse(value):
 
 
 def wire_date(x):
-    if isinstance(x, str) and ISO.match(x):
+    if isinstance(x, str) and ISO.fullmatch(x):
         try:
             return dt.date.fromisoformat(x)
         except ValueError:
@@ -78,11 +78,11 @@ def kind_ok(x, kind) -> bool:
             return False
         if isinstance(x, int):
             return lo <= x <= hi
-        return isinstance(x, str) and bool(INT_TEXT.match(x)) and lo <= int(x) <= hi
+        return isinstance(x, str) and bool(INT_TEXT.fullmatch(x)) and lo <= int(x) <= hi
     if kind == "f":
         if isinstance(x, bool):
             return False
-        return isinstance(x, (int, float)) or (isinstance(x, str) and bool(NUM_TEXT.match(x)))
+        return isinstance(x, (int, float)) or (isinstance(x, str) and bool(NUM_TEXT.fullmatch(x)))
     if kind == "d":
         return wire_date(x) is not None
     raise ValueError(kind)
@@ -107,7 +107,7 @@ def reason(rec: dict, tag: str):
             return "bad_key"
     elif key is not None:
         try:
-            ok = bool(UUID.match(key.decode("utf-8")))
+            ok = bool(UUID.fullmatch(key.decode("utf-8")))
         except UnicodeDecodeError:
             ok = False
         if not ok:

@@ -13,10 +13,10 @@ def at(ms: int) -> dt.datetime:
     return DAY + dt.timedelta(milliseconds=ms)
 
 
-def request_value(key, name="Петр", surname="Петров", phone="+7 777 777 77 77", **extra) -> bytes:
+def request_value(key, name="Алия", surname="Садыкова", phone="+7 701 555 01 42", **extra) -> bytes:
     """A request message; the person and phone number are made up for the tests."""
     body = {"_t": "rcpc", "appSequence": key,
-            "participant": {"surname": surname, "name": name, "patronymic": "Петрович",
+            "participant": {"surname": surname, "name": name, "patronymic": "Аркадьевна",
                             "contact": {"typeCode": "full", "phoneNumber": phone, "email": None}}}
     body.update(extra)
     return json.dumps(body, ensure_ascii=False).encode("utf-8")
@@ -26,7 +26,7 @@ def reply_value(number) -> bytes:
     return json.dumps({"_t": "anr", "reservedAppNumber": number}).encode("utf-8")
 
 
-def rate_value(code, rate, start=(2024, 1, 4), end=(2024, 1, 16)) -> bytes:
+def rate_value(code, rate, start=(2023, 12, 1), end=(2024, 5, 31)) -> bytes:
     return json.dumps({"_t": "irbcsc", "customerSegmentCode": code, "id": "00000000-0000-0000-0000-0000000000a1",
                        "serviceCode": 11, "rate": rate, "startDate": list(start),
                        "endDate": list(end) if end else None}).encode("utf-8")

@@ -17,18 +17,18 @@ NOON = dt.datetime(2024, 1, 5, 12, tzinfo=dt.timezone.utc)
 def scenario(spark):
     """Three requests answered at once, after 9 s and at once; two rates (names made up for the test)."""
     requests = log(spark, "profile-request", [
-        (K1.encode(), request_value(K1, "Петр", "Петров"), 0, 0, at(0)),
-        (K2.encode(), request_value(K2, "Сидор", "Сидоров", "+7 999 999 99 99"), 0, 1, at(20)),
-        (K3.encode(), request_value(K3, "Иван", "Иванов", "+7 111 111 11 11"), 0, 2, at(18020)),
+        (K1.encode(), request_value(K1, "Алия", "Садыкова"), 0, 0, at(0)),
+        (K2.encode(), request_value(K2, "Марк", "Литвин", "+7 702 555 01 77"), 0, 1, at(20)),
+        (K3.encode(), request_value(K3, "Дана", "Ахметова", "+7 705 555 01 93"), 0, 2, at(18020)),
     ])
     replies = log(spark, "app-number-response", [
-        (K1.encode(), reply_value(1234567890), 0, 0, at(10)),
-        (K2.encode(), reply_value(9876543210), 0, 1, at(9020)),
-        (K3.encode(), reply_value(1111111111), 0, 2, at(18030)),
+        (K1.encode(), reply_value(4200017365), 0, 0, at(10)),
+        (K2.encode(), reply_value(4200017402), 0, 1, at(9020)),
+        (K3.encode(), reply_value(4200017519), 0, 2, at(18030)),
     ])
     rates = log(spark, "segment-code-table", [
-        (int_key(2), rate_value(2, 2.22), 0, 0, at(-5)),
-        (int_key(1), rate_value(1, 1.11), 0, 1, at(-4)),
+        (int_key(2), rate_value(2, 7.35), 0, 0, at(-5)),
+        (int_key(1), rate_value(1, 4.8), 0, 1, at(-4)),
     ])
     return requests, replies, rates
 
@@ -36,11 +36,11 @@ def scenario(spark):
 def test_three_request_scenario(spark):
     requests, replies, rates = scenario(spark)
     rows = {r.request_key: r for r in P.credit_profiles(requests, replies, rates, clock=F.lit(NOON)).collect()}
-    assert {k: rows[k].app_number for k in rows} == {K1: 1234567890, K2: None, K3: 1111111111}
-    assert {k: rows[k].state_name for k in rows} == {K1: "Петр", K2: "Сидор", K3: "Иван"}
+    assert {k: rows[k].app_number for k in rows} == {K1: 4200017365, K2: None, K3: 4200017519}
+    assert {k: rows[k].state_name for k in rows} == {K1: "Алия", K2: "Марк", K3: "Дана"}
     for r in rows.values():
         assert (r.status, r.rate, r.segment_code_id, r.raw_id, r.state_code, r.is_final, r.parameters) == \
-            ("SUCCESS", 1.11, 1, "rawID", "code", True, None)
+            ("SUCCESS", 4.8, 1, "rawID", "code", True, None)
         assert r.actual_timestamp == 1704456000000
     assert P.reserve_app_numbers(requests).count() == 3
 
