@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corrflow.plans import decode, log_health, profiles, rates, replies, requests, service
+from corrflow.plans import corrections, decode, log_health, profiles, rates, replies, requests, service
 from corrflow.schemas import TAG_RATE, TAG_REPLY, TAG_REQUEST
 from corrflow.session import apply_defaults
 from corrflow.sources.logs import RATE_LOG, RATE_SHEET, REPLY_LOG, REQUEST_LOG, read_log, read_table
@@ -43,6 +43,11 @@ def wallclock_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.wallclock_profiles(*_logs(spark, tables_dir, REQUEST_LOG, REPLY_LOG, RATE_LOG))
 
 
+def recover_late_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    arrivals = [read_table(spark, tables_dir, name) for name in ("request_arrivals", "reply_arrivals")]
+    return corrections.recover_late_profiles(*_logs(spark, tables_dir, REQUEST_LOG, REPLY_LOG, RATE_LOG), *arrivals)
+
+
 def reserve_app_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.reserve_app_numbers(*_logs(spark, tables_dir, REQUEST_LOG))
 
@@ -113,7 +118,7 @@ def deduplicate_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_health.redelivered_records(*_logs(spark, tables_dir, REQUEST_LOG))
+    return _per_log(spark, tables_dir, lambda log, tag: log_health.redelivered_records(log))
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,9 +24,3 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str], keep_n
     payload = [c for c in df.columns if c not in keys]
     winner = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*[F.col(c) for c in order]))
     return df.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col("_w")[c].alias(c) for c in payload])
-
-
-def fold_changelog(changelog: DataFrame, key: str, order: list[str], delete_col: str) -> DataFrame:
-    """Current table of a changelog: latest record per key, keys whose latest record is a delete removed."""
-    latest = latest_per_key(changelog, key, order)
-    return latest.filter(~F.col(delete_col)).drop(delete_col)

@@ -30,10 +30,7 @@ TAG_PROFILE = "cpcr"        # credit-profile create response
 TAG_RATE = "irbcsc"         # rate by customer segment code
 
 # Topic names of the service.
-TOPIC_REQUESTS = "credit-rating-request"
 TOPIC_RESERVATIONS = "app-number-request"
-TOPIC_REPLIES = "app-number-response"
-TOPIC_PROFILES = "credit-rating-response"
 TOPIC_RATES = "segment-code-table"
 
 # Field specs in wire (schema) order. Kinds: string, int, bigint, double,

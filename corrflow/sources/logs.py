@@ -27,31 +27,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_input(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Spread a scan over all cores when it has fewer partitions than the cluster has slots.
-
-    A few large Parquet row groups would otherwise put all JSON parsing in a
-    handful of tasks. The rows are hash-partitioned by ``by`` (the record id
-    by default), which is the partitioning the record dedup needs anyway, so
-    the spread replaces that shuffle instead of adding one. Large inputs
-    already have many splits and pass through unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) plan the scan as it is.
-        return df
-    if splits < slots:
-        return df.repartition(slots, *(by or RECORD_ID))
-    return df
+# Session setting: partitions that log records are dealt out to as they are read.
+READ_PARTITIONS = "corrflow.log.partitions"
 
 
 def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a log table in the log schema."""
-    return spread_input(read_table(spark, tables_dir, name).select(*LOG_COLUMNS))
+    """Read a log table in the log schema.
+
+    A few large Parquet row groups put all JSON parsing in a handful of tasks.
+    Set ``corrflow.log.partitions`` in the session to deal the records out by
+    their id as they are read. The dedup of records needs that partitioning
+    anyway. Leave it unset for logs of many files.
+    """
+    log = read_table(spark, tables_dir, name).select(*LOG_COLUMNS)
+    partitions = spark.conf.get(READ_PARTITIONS, None)
+    return log.repartition(int(partitions), *RECORD_ID) if partitions else log
 
 
 def read_log_stream(spark: SparkSession, tables_dir: str, name: str,
