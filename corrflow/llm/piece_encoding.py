@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,11 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_CHARACTERS = 1 << 15
-KEPT_WORDS = 1_000_000
+# Words whose pieces a worker process keeps at most before it starts anew.
+KEPT_WORDS = 500_000
 SPACE = "▁"
 # What an unknown character costs below the worst piece.
 UNKNOWN_PENALTY = 10.0
 NEVER = float("-inf")
+_BORDER = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 
 
 class PieceModel:
@@ -49,19 +53,23 @@ class PieceModel:
             self.as_bytes[i] = bytes([value])
         # If no piece goes on past a space, words can be encoded one by one.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[float, list[int]]] = {}
+        # The longest piece for each way to begin; most texts leave all pieces after a few characters.
+        self.reach: dict[str, int] = {}
+        for piece in self.pieces:
+            self.reach[piece[:3]] = max(self.reach.get(piece[:3], 0), len(piece))
 
     def search(self, text: str, start: int, end: int) -> tuple[list[float], list[int]]:
         """Best score and last piece's start for each position from ``start``, using pieces that begin before ``end``."""
         n = len(text)
         best, back = [NEVER] * (n + 1), [-1] * (n + 1)
         best[start] = 0.0
-        find, longest = self.pieces.get, self.longest
+        find, reach = self.pieces.get, self.reach.get
         for at in range(start, min(end, n)):
             score = best[at]
             if score == NEVER:
                 continue
-            for to in range(at + 1, min(at + longest, n) + 1):
+            for to in range(at + 1, min(at + reach(text[at:at + 3], 2), n) + 1):
                 piece = find(text[at:to])
                 if piece is not None and score + piece[0] > best[to]:
                     best[to], back[to] = score + piece[0], at
@@ -69,9 +77,9 @@ class PieceModel:
                 best[at + 1], back[at + 1] = score + self.unknown_score, at
         return best, back
 
-    def trace(self, text: str, start: int, end: int, last: int) -> list[int]:
-        """Ids of the best pieces from ``start`` to ``last`` that begin before ``end``."""
-        back, ids, at = self.search(text, start, end)[1], [], last
+    def trace(self, text: str, start: int, end: int, last: int) -> tuple[float, list[int]]:
+        """Score and ids of the best pieces from ``start`` to ``last`` that begin before ``end``."""
+        (best, back), ids, at = self.search(text, start, end), [], last
         while at > start:
             piece = self.pieces.get(text[back[at]:at])
             if piece:
@@ -79,34 +87,46 @@ class PieceModel:
             else:
                 ids += [self.bytes.get(b, self.unknown_id) for b in reversed(text[back[at]:at].encode())] if self.bytes else [self.unknown_id]
             at = back[at]
-        return ids[::-1]
+        return best[last], ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text whose spaces are marked already."""
-        if not self.by_word:
-            return self.trace(text, 0, len(text), len(text))
+    def words(self, text: str) -> Iterator[tuple[float, list[int]]]:
+        """Score and ids of each word of a text that begins and ends at word borders."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        ids, known = [], self.known
+        known = self.known
         for word in re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", text):
             if word not in known:
                 known[word] = self.trace(word, 0, len(word), len(word))
-            ids += known[word]
-        return ids
+            yield known[word]
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text whose spaces are marked already."""
+        if not self.by_word:
+            return self.trace(text, 0, len(text), len(text))[1]
+        return list(chain.from_iterable(ids for _, ids in self.words(text)))
+
+    def borders(self, text: str, size: int) -> tuple[int, int] | None:
+        """The first word border that no piece of the chunk before reaches past, and the last one of the chunk."""
+        found = _BORDER.search(text, self.longest, size) if self.by_word else None
+        if not found:
+            return None
+        last = next(at for at in range(size - 1, found.start() - 1, -1) if text[at] == SPACE and text[at - 1] != SPACE)
+        return found.start(), last
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """Best scores through a chunk of ``size`` characters (``text`` looks a piece further), by entry and exit."""
         out = np.full((self.longest, self.longest), NEVER)
-        # Past the first word border all entries go on alike.
-        border = re.compile(f"(?<=[^{SPACE}]){SPACE}").search(text, self.longest, size) if self.by_word else None
-        shared = border.start() if border else None
-        rest = self._exits(text, shared, size) if border else None
+        borders = self.borders(text, size)
+        if borders:
+            # Past the first border all entries go on alike, word by word up to the last.
+            first, last = borders
+            rest = sum(score for score, _ in self.words(text[first:last])) + self._exits(text[last:], 0, size - last)
         for entry in range(self.longest):
             if entry >= size:
                 # A piece that covers the whole chunk.
                 out[entry, entry - size] = 0.0
-            elif border:
-                out[entry] = self.search(text[:shared], entry, shared)[0][shared] + rest
+            elif borders:
+                out[entry] = self.search(text[:first], entry, first)[0][first] + rest
             else:
                 out[entry] = self._exits(text, entry, size)
         return out
@@ -115,6 +135,23 @@ class PieceModel:
         best = self.search(text, start, size)[0][size:size + self.longest]
         return np.array(best + [NEVER] * (self.longest - len(best)))
 
+    def encode_chunk(self, text: str, size: int, entry: int, exit: int) -> list[int]:
+        """Ids of the pieces that begin in a chunk, given how far pieces reach over its borders."""
+        if entry >= size:
+            return []
+        borders = self.borders(text, size)
+        if not borders:
+            return self.trace(text, entry, size, size + exit)[1]
+        first, last = borders
+        return (self.trace(text[:first], entry, first, first)[1] + self.encode(text[first:last])
+                + self.trace(text[last:], 0, size - last, size - last + exit)[1])
+
+
+@lru_cache(maxsize=1)
+def _model(file: str) -> PieceModel:
+    """One model for all tasks of a worker process, so that later tasks know most words."""
+    return PieceModel(file)
+
 
 def border_states(transfers: list[np.ndarray]) -> list[int]:
     """How far the best path's pieces reach over each border, the text's own start and end included (both 0)."""
@@ -145,7 +182,7 @@ def _encode_giants(texts: DataFrame, model_file: str, chunk: int) -> DataFrame:
                    .repartition("key", "number"))
 
     def transfers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = PieceModel(model_file)
+        model = _model(model_file)
         for rows in batches:
             yield pd.DataFrame({"key": rows["key"], "number": rows["number"],
                                 "transfer": [model.transfer(t, n).ravel() for t, n in zip(rows["part"], rows["size"])]})
@@ -156,10 +193,9 @@ def _encode_giants(texts: DataFrame, model_file: str, chunk: int) -> DataFrame:
         return pd.DataFrame({"key": rows["key"], "number": rows["number"], "entry": found[:-1], "exit": found[1:]})
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = PieceModel(model_file)
+        model = _model(model_file)
         for rows in batches:
-            # A piece may cover a whole chunk; nothing begins there then.
-            ids = [model.trace(t, i, n, n + j) if i < n else [] for t, n, i, j in zip(rows["part"], rows["size"], rows["entry"], rows["exit"])]
+            ids = [model.encode_chunk(t, n, i, j) for t, n, i, j in zip(rows["part"], rows["size"], rows["entry"], rows["exit"])]
             yield pd.DataFrame({"key": rows["key"], "number": rows["number"], "ids": ids})
 
     # A text's matrices are a few hundred numbers for each chunk, and a text is 2 GB at most.
@@ -179,7 +215,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", chunk: i
     segmentations is taken may depend on it.
     """
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(model_file)
+        model = _model(model_file)
         for texts in batches:
             yield pa.array([model.encode(t) if t is not None else None for t in texts.to_pylist()], pa.list_(pa.int32()))
 
@@ -198,7 +234,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", chunk: i
 def decode_pieces(ids: Column, model_file: str) -> Column:
     """The text of piece ids. It equals the encoded text, but for U+2581, the model's own mark of a space."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = PieceModel(model_file).as_bytes
+        table = _model(model_file).as_bytes
         for batch in batches:
             yield pa.array([None if x is None else b"".join(map(table.__getitem__, x)).decode("utf-8", "replace")[1:] for x in batch.to_pylist()], pa.string())
 
