@@ -9,6 +9,7 @@ texts kept out of training; the same texts give a threshold by language.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -184,15 +185,32 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, most_texts: int = LABELLE
     # At most 2 * most_texts rows, whatever the size of the corpus.
     sample = F.broadcast(chosen[0].unionByName(chosen[1]).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_labelled"))
     rows = (docs.select("doc_id", "text", "lang").join(sample, F.col("doc_id") == F.col("_labelled"))
-                .withColumn("held_back", F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0).toArrow().combine_chunks())
+                .withColumn("held_back", F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        model = _fit_sample(pa.Table.from_batches(batches), share) if batches else None
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    # The sample is bounded, so one task can train on it; only the model comes to the driver.
+    fitted = [m for m in (pickle.loads(r["model"]) for r in rows.repartition(1).mapInArrow(fit, "model binary").collect()) if m]
+    return fitted[0] if fitted else _unlearnt(share)
+
+
+def _unlearnt(toxic_share: float) -> Classifier:
+    """A classifier that gives every text the share of toxic labels."""
+    return Classifier(np.zeros((BUCKETS, DIMENSIONS), np.float32), {w: np.zeros((w, DIMENSIONS, FILTERS), np.float32) for w in WIDTHS},
+                      np.zeros((len(WIDTHS), FILTERS), np.float32), np.zeros(len(WIDTHS) * FILTERS, np.float32),
+                      shift=float(np.log((toxic_share + 1e-6) / (1 - toxic_share + 1e-6))), thresholds={None: 0.5})
+
+
+def _fit_sample(rows: pa.Table, toxic_share: float) -> Classifier | None:
+    """Train and calibrate on labelled rows; None if a class is missing."""
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     toxic = rows["toxic"].to_numpy().astype(np.int64)
-    blank = Classifier(np.zeros((BUCKETS, DIMENSIONS), np.float32), {w: np.zeros((w, DIMENSIONS, FILTERS), np.float32) for w in WIDTHS},
-                       np.zeros((len(WIDTHS), FILTERS), np.float32), np.zeros(len(WIDTHS) * FILTERS, np.float32),
-                       shift=float(np.log((share + 1e-6) / (1 - share + 1e-6))), thresholds={None: 0.5})
-    held_back = rows["held_back"].to_numpy(zero_copy_only=False)
+    held_back = rows["held_back"].to_numpy()
     if not all((toxic[held] == label).any() for held in (held_back, ~held_back) for label in (0, 1)):
-        return blank
+        return None
     column, texts = rows["text"].combine_chunks(), []
     for at, to in W.text_blocks(column):
         buckets, first = word_buckets(column.slice(at, to - at))
@@ -202,7 +220,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, most_texts: int = LABELLE
         return [v for v, h in zip(values, held) if h]
 
     model = train(pick(texts, ~held_back), toxic[~held_back])
-    calibrate(model, pick(texts, held_back), toxic[held_back], pick(rows["lang"].to_pylist(), held_back), share)
+    calibrate(model, pick(texts, held_back), toxic[held_back], pick(rows["lang"].to_pylist(), held_back), toxic_share)
     return model
 
 
