@@ -47,7 +47,7 @@ class Limits:
 
 
 class WordTokenizer:
-    """Ids of whole texts from a lower-casing tokenizer that never merges across a space or from a letter to a mark.
+    """Ids of whole texts from a lower-casing tokenizer that never merges across a space or from a letter to a mark, nor splits letters.
 
     Each different word is encoded once. A mark after a letter starts a word of
     its own here, and A-Z are lower-cased first, so that fewer words differ.
@@ -57,26 +57,19 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self._forget()
+        self.known = W.KnownWords(self._find, KEPT_WORDS)
 
-    def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+    def _find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # ASCII letters alone are one word to the tokenizer as well, so only its merges are needed.
+        merge = self.tokenizer.model.tokenize
+        other = [w for w in words if not w.isalpha()]
+        coded = dict(zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)))
+        ids = [coded[w].ids if w in coded else [t.id for t in merge(w.decode())] for w in words]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.number) > KEPT_WORDS:
-            self._forget()
         split = [_MARK.sub(rb" \g<0>", t.encode().lower().replace(b"\n", b" ")).split(b" ") for t in texts]
-        words = list(chain.from_iterable(split))
-        new = list(set(words).difference(self.number))
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(list(map(len, coded)), dtype=np.int64)])
-        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        sizes = self.first[at + 1] - self.first[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[at] - ends[:-1], sizes)]
+        ids, ends = self.known.ids(list(chain.from_iterable(split)))
         return np.split(ids, ends[np.cumsum(list(map(len, split)))[:-1]]) if split else []
 
 

@@ -6,8 +6,10 @@ a block of text costs a few array passes whatever its number of words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -108,3 +110,33 @@ def split_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: b
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * _powers(_BASE, len(data)), out=sums[1:])
     return Words(data, start, np.flatnonzero(ends), np.searchsorted(start, offsets), sums)
+
+
+class KnownWords:
+    """Token ids of words, each found once and then remembered.
+
+    ``find`` gives the ids of a list of new words in one array, and how many
+    each has. Beyond ``most`` words the memory starts anew.
+    """
+
+    def __init__(self, find: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int):
+        self.find, self.most = find, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number = defaultdict(count().__next__)
+        self.first, self.found = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def ids(self, words: list) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and where each word's ids begin (and the last ones end)."""
+        if len(self.number) > self.most:
+            self._forget()
+        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        new = list(islice(reversed(self.number), len(self.number) - len(self.first) + 1))[::-1]
+        if new:
+            found, sizes = self.find(new)
+            self.found = np.concatenate([self.found, found.astype(np.int32)])
+            self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes, dtype=np.int64)])
+        sizes = self.first[at + 1] - self.first[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.found[np.arange(ends[-1]) + np.repeat(self.first[at] - ends[:-1], sizes)], ends
