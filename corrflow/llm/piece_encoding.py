@@ -15,6 +15,7 @@ used as a unigram vocabulary, whatever algorithm chose them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,9 +23,12 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corrflow.llm import words as W
+
 CHUNK_CHARACTERS = 1 << 15
 # Words whose pieces a worker process keeps at most before it starts anew.
 KEPT_WORDS = 500_000
@@ -33,6 +37,11 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 NEVER = float("-inf")
 _BORDER = re.compile(f"(?<=[^{SPACE}]){SPACE}")
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+# Words of up to so many characters are searched side by side.
+SHORT_WORD, WORDS_AT_ONCE = 40, 4000
+# A character number and the mark between words fit in so many bits.
+CHARACTER_BITS = 22
 
 
 class PieceModel:
@@ -53,11 +62,22 @@ class PieceModel:
             self.as_bytes[i] = bytes([value])
         # If no piece goes on past a space, words can be encoded one by one.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
-        self.known: dict[str, tuple[float, list[int]]] = {}
+        self.known = W.KnownWords(lambda words: self.best_pieces(words)[:2], KEPT_WORDS)
         # The longest piece for each way to begin; most texts leave all pieces after a few characters.
         self.reach: dict[str, int] = {}
         for piece in self.pieces:
             self.reach[piece[:3]] = max(self.reach.get(piece[:3], 0), len(piece))
+        self._build_tree()
+
+    def _build_tree(self) -> None:
+        """All beginnings of pieces as a tree: a step is named by the node it leaves and a character, and sorted by that."""
+        nodes = {p[:n]: 0 for p in self.pieces for n in range(1, len(p) + 1)}
+        nodes = {beginning: number for number, beginning in enumerate(nodes, 1)}
+        steps = np.array([nodes.get(b[:-1], 0) << CHARACTER_BITS | ord(b[-1]) for b in nodes], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.step_to = steps[order], order + 1
+        self.node_score = np.array([NEVER, *(self.pieces[b][0] if b in self.pieces else NEVER for b in nodes)])
+        self.node_id = np.array([-1, *(self.pieces[b][1] if b in self.pieces else -1 for b in nodes)], np.int32)
 
     def search(self, text: str, start: int, end: int) -> tuple[list[float], list[int]]:
         """Best score and last piece's start for each position from ``start``, using pieces that begin before ``end``."""
@@ -85,25 +105,91 @@ class PieceModel:
             if piece:
                 ids.append(piece[1])
             else:
-                ids += [self.bytes.get(b, self.unknown_id) for b in reversed(text[back[at]:at].encode())] if self.bytes else [self.unknown_id]
+                ids += reversed(self._unknown(ord(text[back[at]])))
             at = back[at]
         return best[last], ids[::-1]
 
-    def words(self, text: str) -> Iterator[tuple[float, list[int]]]:
-        """Score and ids of each word of a text that begins and ends at word borders."""
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        known = self.known
-        for word in re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", text):
-            if word not in known:
-                known[word] = self.trace(word, 0, len(word), len(word))
-            yield known[word]
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text whose spaces are marked already."""
-        if not self.by_word:
-            return self.trace(text, 0, len(text), len(text))[1]
-        return list(chain.from_iterable(ids for _, ids in self.words(text)))
+    def best_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the best pieces of many words in a row, how many ids each word has, and each word's score."""
+        sizes, scores = np.fromiter(map(len, words), np.int64, len(words)), np.zeros(len(words))
+        order = np.argsort(-sizes, kind="stable")
+        n_long = int((sizes > SHORT_WORD).sum())
+        owners, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for i in order[:n_long].tolist():
+            scores[i], found = self.trace(words[i], 0, len(words[i]), len(words[i]))
+            owners.append(np.full(len(found), i))
+            ids.append(np.array(found, np.int32))
+        for at in range(n_long, len(words), WORDS_AT_ONCE):
+            chosen = order[at:at + WORDS_AT_ONCE]
+            word, found, scores[chosen] = self._search_short([words[i] for i in chosen.tolist()])
+            owners.append(chosen[word])
+            ids.append(found)
+        owner = np.concatenate(owners)
+        return np.concatenate(ids)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words)), scores
+
+    def _unknown(self, character: int) -> list[int]:
+        """Ids that stand for an unknown character."""
+        return [self.bytes.get(b, self.unknown_id) for b in chr(character).encode()] if self.bytes else [self.unknown_id]
+
+    def _search_short(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The search of ``search`` for many words side by side, longest word first.
+
+        Returns the number of the word that each id belongs to, the ids, and each word's score.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        first = np.cumsum(sizes + 1) - sizes - 1
+        # Words are kept apart by a character that no piece has.
+        codes = np.frombuffer("\0".join([*words, "\0" * self.longest]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        codes[first + sizes] = 1 << CHARACTER_BITS - 1
+        score = np.full((len(codes), self.longest), NEVER)
+        piece = np.full((len(codes), self.longest), -1, np.int32)
+        at = np.arange(first[-1] + sizes[-1])
+        node = np.zeros(len(at), np.int64)
+        for n in range(self.longest):
+            step = node << CHARACTER_BITS | codes[at + n]
+            found = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            there = self.steps[found] == step
+            at, node = at[there], self.step_to[found[there]]
+            score[at, n], piece[at, n] = self.node_score[node], self.node_id[node]
+        unknown = piece[:, 0] < 0
+        score[unknown, 0], piece[unknown, 0] = self.unknown_score, -1 - codes[unknown]
+        best, last = np.full(len(codes), NEVER), np.zeros(len(codes), np.int64)
+        best[first] = 0.0
+        for end in range(1, int(sizes[0]) + 1):
+            to = first[:np.searchsorted(-sizes, -end, side="right")] + end
+            lengths = np.arange(min(end, self.longest), 0, -1)
+            begin = to[:, None] - lengths
+            total = best[begin] + score[begin, lengths - 1]
+            pick = total.argmax(axis=1)
+            best[to], last[to] = total[np.arange(len(to)), pick], lengths[pick]
+        # Trace all words back at once, a piece each time.
+        word, at, traced = np.arange(len(words)), first + sizes, []
+        while len(word):
+            more = at > first[word]
+            word, at = word[more], at[more]
+            length = last[at]
+            at = at - length
+            traced.append((word, piece[at, length - 1]))
+        word, ids = (np.concatenate(x)[::-1] for x in zip(*traced))
+        order = np.argsort(word, kind="stable")
+        word, ids = word[order], ids[order]
+        if (ids < 0).any():
+            # An unknown character becomes up to four ids, one for each of its bytes.
+            characters, which = np.unique(-1 - ids[ids < 0], return_inverse=True)
+            spread = np.full((len(ids), 4), -1, np.int32)
+            spread[:, 0] = ids
+            spread[ids < 0] = np.array([(self._unknown(c) + [-1] * 3)[:4] for c in characters.tolist()], np.int32)[which]
+            word, ids = np.repeat(word, (spread >= 0).sum(axis=1)), spread[spread >= 0]
+        return word, ids, best[first + sizes]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts whose spaces are marked already, in a row, and where each text's ids begin."""
+        if self.by_word:
+            split = [_WORD.findall(t) for t in texts]
+            ids, ends = self.known.ids(list(chain.from_iterable(split)))
+            return ids, ends[np.cumsum([0, *map(len, split)])]
+        traced = [self.trace(t, 0, len(t), len(t))[1] for t in texts]
+        return np.fromiter(chain.from_iterable(traced), np.int32), np.cumsum([0, *map(len, traced)])
 
     def borders(self, text: str, size: int) -> tuple[int, int] | None:
         """The first word border that no piece of the chunk before reaches past, and the last one of the chunk."""
@@ -120,7 +206,8 @@ class PieceModel:
         if borders:
             # Past the first border all entries go on alike, word by word up to the last.
             first, last = borders
-            rest = sum(score for score, _ in self.words(text[first:last])) + self._exits(text[last:], 0, size - last)
+            words = Counter(_WORD.findall(text[first:last]))
+            rest = self.best_pieces(list(words))[2] @ np.array([*words.values()], float) + self._exits(text[last:], 0, size - last)
         for entry in range(self.longest):
             if entry >= size:
                 # A piece that covers the whole chunk.
@@ -143,7 +230,7 @@ class PieceModel:
         if not borders:
             return self.trace(text, entry, size, size + exit)[1]
         first, last = borders
-        return (self.trace(text[:first], entry, first, first)[1] + self.encode(text[first:last])
+        return (self.trace(text[:first], entry, first, first)[1] + self.encode([text[first:last]])[0].tolist()
                 + self.trace(text[last:], 0, size - last, size - last + exit)[1])
 
 
@@ -217,7 +304,11 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", chunk: i
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(model_file)
         for texts in batches:
-            yield pa.array([model.encode(t) if t is not None else None for t in texts.to_pylist()], pa.list_(pa.int32()))
+            parts = []
+            for at, to in W.text_blocks(texts):
+                ids, first = model.encode(texts.slice(at, to - at).to_pylist())
+                parts.append(pa.ListArray.from_arrays(first.astype(np.int32), ids))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     whole.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     marked = _marked(F.coalesce(F.col(text).cast("string"), F.lit("")))
@@ -234,9 +325,18 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", chunk: i
 def decode_pieces(ids: Column, model_file: str) -> Column:
     """The text of piece ids. It equals the encoded text, but for U+2581, the model's own mark of a space."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _model(model_file).as_bytes
+        table = pa.array(_model(model_file).as_bytes, pa.large_binary())
         for batch in batches:
-            yield pa.array([None if x is None else b"".join(map(table.__getitem__, x)).decode("utf-8", "replace")[1:] for x in batch.to_pylist()], pa.string())
+            # The taken pieces lie in one buffer, so a text is what lies between its first and last piece.
+            ends, joined = np.concatenate([[0], np.cumsum(pc.list_value_length(batch).fill_null(0))]), table.take(batch.flatten())
+            _, starts, data = joined.buffers()
+            offsets = np.frombuffer(starts, np.int64)[ends] if len(joined) else np.zeros(len(batch) + 1, np.int64)
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), data or pa.py_buffer(b"")])
+            try:
+                texts = pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1)
+            except pa.ArrowInvalid:
+                texts = pa.array([t.decode("utf-8", "replace")[1:] for t in texts.to_pylist()], pa.large_string())
+            yield pc.if_else(batch.is_valid(), texts, None).cast(pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")(ids)

@@ -31,7 +31,7 @@ def test_encoding_equals_the_library_and_decodes(make_docs):
     rng = random.Random(4)
     texts = [" ".join("".join(rng.choices("abcdefghinorst", k=rng.randrange(1, 12))) for _ in range(rng.randrange(1, 30))) for _ in range(60)]
     for text in texts:
-        assert score(model, model.encode("▁" + text.replace(" ", "▁"))) == score(model, library.encode(text))
+        assert score(model, model.encode(["▁" + text.replace(" ", "▁")])[0].tolist()) == score(model, library.encode(text))
     odd = [None, "", " ", "  two  spaces ", "line\nbreak\t日本語 \U0001F600 é", " ".join(texts), "z" * 3000]
     docs = make_docs(list(enumerate(odd)), ", ids string, key int")
     best = None
