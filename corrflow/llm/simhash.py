@@ -126,8 +126,9 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_di
     checkpoint_root(docs.sparkSession)
     marked = fingerprints(docs, doc_id, text, shingle_words, seed).checkpoint()
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_hash")
-    distinct = marked.groupBy("bits").agg(F.min(order).alias("least"))
-    reached = connected_components(fingerprint_links(distinct.select("bits"), max_distance))
+    # Each is read many times further on; without checkpoints every use would repeat the whole plan before it.
+    distinct = marked.groupBy("bits").agg(F.min(order).alias("least")).checkpoint()
+    reached = connected_components(fingerprint_links(distinct.select("bits"), max_distance).checkpoint())
     # Fingerprints without a link are components of their own.
     grouped = (distinct.join(reached, distinct["bits"] == reached["node"], "left")
                        .select("bits", "least", F.coalesce("component", "bits").alias("component")))
