@@ -31,21 +31,22 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
                  .filter(F.col("src") != F.col("dst"))
                  .distinct()
                  .checkpoint())
-    all_nodes = both.select(F.col("src").alias("node"))
+    # Every node starts with the least id among itself and its neighbours.
+    first = both.select(F.col("src").alias("node"), F.least("src", "dst").alias("component"))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.distinct().withColumn("component", F.col("node")).checkpoint()
+        first = first.unionByName(nodes.select("node", F.col("node").alias("component")))
+    labels = first.groupBy("node").agg(F.min("component").alias("component")).checkpoint()
     for _ in range(max_rounds):
-        sent = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "component")
-        spread = labels.unionByName(sent).groupBy("node").agg(F.min("component").alias("component"))
+        known = labels.select("node", "component", F.col("component").alias("_old"))
+        sent = (both.join(labels, both["src"] == labels["node"])
+                    .select(F.col("dst").alias("node"), "component", F.lit(None).cast(labels.schema["component"].dataType).alias("_old")))
+        spread = known.unionByName(sent).groupBy("node").agg(F.min("component").alias("component"), F.max("_old").alias("_old"))
         # Pointer jumping: also take the label of one's label, which halves chain lengths each round.
         parent = spread.select(F.col("node").alias("_p"), F.col("component").alias("_pc"))
         updated = (spread.join(parent, spread["component"] == parent["_p"], "left")
-                         .select("node", F.least("component", F.coalesce("_pc", "component")).alias("component"))
+                         .select("node", F.least("component", F.coalesce("_pc", "component")).alias("component"), "_old")
                          .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "node")
-                          .filter(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        labels = updated.select("node", "component")
+        if updated.filter(F.col("component") != F.col("_old")).isEmpty():
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
