@@ -158,6 +158,7 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     without any id keeps one row too.
     """
     kept = (_grouped(docs, doc_id, text, shingle_words, max_distance, seed)
-            .select(F.col("first.row_hash").alias("_row_hash")).distinct())
-    return (docs.withColumn("_row_hash", _row_hash(doc_id, text)).join(kept, "_row_hash", "left_semi")
-                .dropDuplicates(["_row_hash"]).drop("_row_hash"))
+            .select(F.col("first.row_hash").alias("_kept_hash"), F.col("first.doc_id").alias("_kept_id")).distinct())
+    marked = docs.withColumns({"_row_hash": _row_hash(doc_id, text), "_row_id": F.col(doc_id).cast("long")})
+    is_kept = (F.col("_row_hash") == F.col("_kept_hash")) & F.col("_row_id").eqNullSafe(F.col("_kept_id"))
+    return marked.join(kept, is_kept, "left_semi").dropDuplicates(["_row_hash", "_row_id"]).drop("_row_hash", "_row_id")
