@@ -13,7 +13,7 @@ bucket, a hot key spreads over many buckets, and the shuffle stays balanced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,22 @@ def _millis(ts_col: str):
     return F.unix_millis(F.col(ts_col))
 
 
+def _bucketed(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_time: str, right_time: str,
+              window_ms: int, bucket_ms: int | None) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides with their times and buckets, and the condition that joins them."""
+    if window_ms < 0:
+        raise ValueError("window_ms must be >= 0")
+    bucket = int(bucket_ms or max(4 * window_ms, 1000))
+    lhs = (left.withColumn("_l_ms", _millis(left_time))
+               .withColumn("_l_bucket", F.floor(F.col("_l_ms") / F.lit(bucket))))
+    rhs = (right.withColumn("_r_ms", _millis(right_time))
+                .withColumn("_r_bucket", F.explode(F.sequence(F.floor((F.col("_r_ms") - F.lit(window_ms)) / F.lit(bucket)),
+                                                              F.floor((F.col("_r_ms") + F.lit(window_ms)) / F.lit(bucket))))))
+    condition = ((lhs[left_key] == rhs[right_key]) & (lhs["_l_bucket"] == rhs["_r_bucket"])
+                 & rhs["_r_ms"].between(lhs["_l_ms"] - F.lit(window_ms), lhs["_l_ms"] + F.lit(window_ms)))
+    return lhs, rhs, condition
+
+
 def interval_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        left_time: str, right_time: str, window_ms: int,
                        bucket_ms: int | None = None, matched_col: str = "matched",
@@ -33,20 +49,17 @@ def interval_left_join(left: DataFrame, right: DataFrame, left_key: str, right_k
     ``matched_col`` is true for pairs; ``delay_col`` (optional) is
     ``t_r - t_l`` in milliseconds, null when unmatched.
     """
-    if window_ms < 0:
-        raise ValueError("window_ms must be >= 0")
-    bucket = int(bucket_ms or max(4 * window_ms, 1000))
-    l_ms, r_ms, l_b, r_b, mark = "_l_ms", "_r_ms", "_l_bucket", "_r_bucket", "_r_mark"
-    lhs = (left.withColumn(l_ms, _millis(left_time))
-               .withColumn(l_b, F.floor(F.col(l_ms) / F.lit(bucket))))
-    rhs = (right.withColumn(r_ms, _millis(right_time))
-                .withColumn(r_b, F.explode(F.sequence(F.floor((F.col(r_ms) - F.lit(window_ms)) / F.lit(bucket)),
-                                                      F.floor((F.col(r_ms) + F.lit(window_ms)) / F.lit(bucket)))))
-                .withColumn(mark, F.lit(True)))
-    condition = ((lhs[left_key] == rhs[right_key]) & (lhs[l_b] == rhs[r_b])
-                 & rhs[r_ms].between(lhs[l_ms] - F.lit(window_ms), lhs[l_ms] + F.lit(window_ms)))
-    joined = lhs.join(rhs, condition, "left")
-    out = joined.withColumn(matched_col, F.coalesce(F.col(mark), F.lit(False)))
+    lhs, rhs, condition = _bucketed(left, right, left_key, right_key, left_time, right_time, window_ms, bucket_ms)
+    joined = lhs.join(rhs.withColumn("_r_mark", F.lit(True)), condition, "left")
+    out = joined.withColumn(matched_col, F.coalesce(F.col("_r_mark"), F.lit(False)))
     if delay_col:
-        out = out.withColumn(delay_col, F.col(r_ms) - F.col(l_ms))
-    return out.drop(l_ms, r_ms, l_b, r_b, mark)
+        out = out.withColumn(delay_col, F.col("_r_ms") - F.col("_l_ms"))
+    return out.drop("_l_ms", "_r_ms", "_l_bucket", "_r_bucket", "_r_mark")
+
+
+def interval_anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                       left_time: str, right_time: str, window_ms: int, bucket_ms: int | None = None) -> DataFrame:
+    """Left rows without a right row of equal key and ``|t_r - t_l| <= window_ms``; no pairs are built."""
+    lhs, rhs, condition = _bucketed(left, right.select(right_key, right_time), left_key, right_key, left_time, right_time,
+                                    window_ms, bucket_ms)
+    return lhs.join(rhs, condition, "left_anti").select(*left.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corrflow.functions import keys as K
 from corrflow.functions import wire as W
-from corrflow.operators.interval_join import interval_left_join
+from corrflow.operators.interval_join import interval_anti_join, interval_left_join
 from corrflow.operators.lookup import lookup_left_join
 from corrflow.plans.decode import ON_ERROR_QUARANTINE, valid_replies, valid_requests
 from corrflow.plans.rates import current_rates
@@ -141,9 +141,8 @@ def lookup_rates_rows(request_log: DataFrame, reply_log: DataFrame, rate_log: Da
 
 def request_timeouts(request_log: DataFrame, reply_log: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Valid keyed requests with no reply of their key within the window."""
-    return (correlate_replies(request_log, reply_log, window_ms)
-            .filter(~F.col("matched"))
-            .select("request_key", "request_partition", "request_offset", "request_ts"))
+    return interval_anti_join(request_side(valid_requests(request_log)), reply_side(valid_replies(reply_log)),
+                              "request_key", "reply_key", "request_ts", "reply_ts", window_ms)
 
 
 def reservations(requests: DataFrame) -> DataFrame:

@@ -1,22 +1,23 @@
 """Reply analytics: service levels of the application-number service and the join window.
 
-All figures derive from the windowed pairing of requests and replies. Per
-request figures are computed with a first aggregation keyed by the request
-record (evenly spread), then rolled up by day, hour or bucket.
+All figures derive from the windowed pairing of requests and replies. Reports
+that only count pairs join the times at which a key has records, with the
+number of records at each, and multiply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corrflow.operators.interval_join import interval_left_join
 from corrflow.operators.lookup import DEFAULT_BROADCAST_ROWS
+from corrflow.operators.next_event import events_around
 from corrflow.plans.decode import valid_replies, valid_requests
-from corrflow.plans.profiles import DEFAULT_WINDOW_MS, pair_requests, reply_side
+from corrflow.plans.profiles import DEFAULT_WINDOW_MS, pair_requests, reply_side, request_side
 from corrflow.session import checkpoint_root
 
 REQUEST_ID = ["request_partition", "request_offset"]
-DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
 
@@ -24,25 +25,43 @@ def correlated(request_log: DataFrame, reply_log: DataFrame, window_ms: int = DE
     return pair_requests(valid_requests(request_log), valid_replies(reply_log), window_ms)
 
 
-def per_request(pairs: DataFrame) -> DataFrame:
-    """One row per request record: its time, pairs, null numbers and delay range."""
-    return (pairs.groupBy(*REQUEST_ID)
-                 .agg(F.first("request_ts").alias("request_ts"), F.first("request_key").alias("request_key"),
-                      F.count_if(F.col("matched")).alias("pairs"),
-                      F.count_if(F.col("matched") & F.col("app_number").isNull()).alias("null_numbers"),
+def counted_pairs(requests: DataFrame, replies: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
+    """Request and reply times that pair up, with the number of ``requests`` and ``replies`` at each.
+
+    Records of one key and millisecond count as one row, so a key with very
+    many records gives no more pairs than there are milliseconds in a window.
+    Times without a reply appear once, with null reply columns.
+    """
+    def moment(c):
+        return F.timestamp_millis(F.unix_millis(c)).alias(c)
+    sent = request_side(requests).groupBy("request_key", moment("request_ts")).agg(F.count("*").alias("requests"))
+    received = (reply_side(replies).groupBy("reply_key", moment("reply_ts"))
+                .agg(F.count("*").alias("replies"), F.count_if(F.col("app_number").isNull()).alias("null_numbers")))
+    return interval_left_join(sent, received, "request_key", "reply_key", "request_ts", "reply_ts", window_ms, delay_col="delay_ms")
+
+
+def per_moment(pairs: DataFrame) -> DataFrame:
+    """One row per key and request time: its requests, and the replies and delays that each of them has."""
+    return (pairs.groupBy("request_key", "request_ts")
+                 .agg(F.first("requests").alias("requests"), F.coalesce(F.sum("replies"), F.lit(0)).alias("replies"),
+                      F.coalesce(F.sum("null_numbers"), F.lit(0)).alias("null_numbers"),
                       F.min("delay_ms").alias("min_delay"), F.max("delay_ms").alias("max_delay"),
-                      F.sum("delay_ms").alias("sum_delay"), F.max(F.abs("delay_ms")).alias("max_abs_delay")))
+                      F.sum(F.col("delay_ms") * F.col("replies")).alias("sum_delay"), F.max(F.abs("delay_ms")).alias("max_abs_delay")))
+
+
+def _requests_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("requests")).otherwise(0))
 
 
 def reply_latency_stats(request_log: DataFrame, reply_log: DataFrame) -> DataFrame:
     """Daily requests, matched, timeouts, pairs, null numbers and delay statistics."""
-    req = per_request(correlated(request_log, reply_log))
-    daily = (req.groupBy(F.to_date("request_ts").alias("day"))
-                .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("pairs") > 0).alias("matched"),
-                     F.sum("pairs").cast("bigint").alias("pairs"),
-                     F.sum("null_numbers").cast("bigint").alias("null_numbers"),
-                     F.min("min_delay").alias("min_delay_ms"), F.max("max_delay").alias("max_delay_ms"),
-                     F.sum("sum_delay").alias("_sum_delay")))
+    moments = per_moment(counted_pairs(valid_requests(request_log), valid_replies(reply_log)))
+    daily = (moments.groupBy(F.to_date("request_ts").alias("day"))
+                    .agg(F.sum("requests").alias("requests"), _requests_if(F.col("replies") > 0).alias("matched"),
+                         F.sum(F.col("requests") * F.col("replies")).alias("pairs"),
+                         F.sum(F.col("requests") * F.col("null_numbers")).alias("null_numbers"),
+                         F.min("min_delay").alias("min_delay_ms"), F.max("max_delay").alias("max_delay_ms"),
+                         F.sum(F.col("requests") * F.col("sum_delay")).alias("_sum_delay")))
     return daily.select("day", "requests", "matched", (F.col("requests") - F.col("matched")).alias("timeouts"),
                         "pairs", "null_numbers", "min_delay_ms", "max_delay_ms",
                         F.when(F.col("pairs") > 0, F.col("_sum_delay") / F.col("pairs")).alias("avg_delay_ms"))
@@ -51,13 +70,12 @@ def reply_latency_stats(request_log: DataFrame, reply_log: DataFrame) -> DataFra
 def reply_delay_histogram(request_log: DataFrame, reply_log: DataFrame, window_ms: int = 60_000,
                           bucket_ms: int = 250) -> DataFrame:
     """Pairs and distinct requests per delay bucket, inside and well beyond the service's window."""
-    pairs = correlated(request_log, reply_log, window_ms).filter(F.col("matched"))
-    bucketed = pairs.select(*REQUEST_ID, (F.floor(F.col("delay_ms") / bucket_ms) * bucket_ms).alias("bucket_start_ms"))
-    per_bucket_request = bucketed.groupBy("bucket_start_ms", *REQUEST_ID).agg(F.count(F.lit(1)).alias("_n"))
-    return (per_bucket_request.groupBy("bucket_start_ms")
-                              .agg(F.sum("_n").cast("bigint").alias("pairs"), F.count(F.lit(1)).alias("requests"))
-                              .select(F.col("bucket_start_ms").cast("bigint").alias("bucket_start_ms"),
-                                      "pairs", "requests"))
+    pairs = counted_pairs(valid_requests(request_log), valid_replies(reply_log), window_ms).filter(F.col("matched"))
+    bucket = (F.floor(F.col("delay_ms") / bucket_ms) * bucket_ms).cast("bigint").alias("bucket_start_ms")
+    per_bucket = (pairs.groupBy(bucket, "request_key", "request_ts")
+                       .agg(F.first("requests").alias("requests"), F.sum("replies").alias("replies")))
+    return per_bucket.groupBy("bucket_start_ms").agg(F.sum(F.col("requests") * F.col("replies")).alias("pairs"),
+                                                     F.sum("requests").alias("requests"))
 
 
 SENSITIVITY_WINDOWS_MS = [500, 1000, 2000, 3000, 5000, 10000, 30000]
@@ -66,13 +84,13 @@ SENSITIVITY_WINDOWS_MS = [500, 1000, 2000, 3000, 5000, 10000, 30000]
 def window_sensitivity(request_log: DataFrame, reply_log: DataFrame,
                        windows_ms: list[int] = SENSITIVITY_WINDOWS_MS) -> DataFrame:
     """Matched requests, timeouts and pairs for each join window, from one join at the widest window."""
-    widest = max(windows_ms)
-    pairs = correlated(request_log, reply_log, widest)
-    counts = [F.count_if(F.col("matched") & (F.abs("delay_ms") <= w)).alias(f"p{w}") for w in windows_ms]
-    req = pairs.groupBy(*REQUEST_ID).agg(*counts)
-    totals = req.agg(F.count(F.lit(1)).alias("requests"),
-                     *[F.count_if(F.col(f"p{w}") > 0).alias(f"m{w}") for w in windows_ms],
-                     *[F.sum(f"p{w}").alias(f"s{w}") for w in windows_ms])
+    pairs = counted_pairs(valid_requests(request_log), valid_replies(reply_log), max(windows_ms))
+    counts = [F.sum(F.when(F.abs("delay_ms") <= w, F.col("replies")).otherwise(0)).alias(f"p{w}") for w in windows_ms]
+    moments = pairs.groupBy("request_key", "request_ts").agg(F.first("requests").alias("requests"), *counts)
+    zero = F.lit(0).cast("bigint")
+    totals = moments.agg(F.coalesce(F.sum("requests"), zero).alias("_all"),
+                         *[F.coalesce(_requests_if(F.col(f"p{w}") > 0), zero).alias(f"m{w}") for w in windows_ms],
+                         *[F.sum(F.col("requests") * F.col(f"p{w}")).alias(f"s{w}") for w in windows_ms]).withColumnRenamed("_all", "requests")
     rows = F.explode(F.array(*[F.struct(F.lit(w).alias("window_ms"), F.col(f"m{w}").alias("matched"),
                                         F.coalesce(F.col(f"s{w}"), F.lit(0)).cast("bigint").alias("pairs"))
                                for w in windows_ms]))
@@ -82,39 +100,17 @@ def window_sensitivity(request_log: DataFrame, reply_log: DataFrame,
 
 
 def late_replies(request_log: DataFrame, reply_log: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
-    """For timed-out requests, the first reply of the key after the window closed.
-
-    Candidates are bounded without comparing a request with all replies of
-    its key: replies in the day bucket where the window closes are compared
-    directly, and later days contribute only their first reply per key.
-    """
-    requests = valid_requests(request_log)
-    decoded_replies = valid_replies(reply_log)
-    replies = reply_side(decoded_replies)
-    pairs = pair_requests(requests, decoded_replies, window_ms)
-    timed_out = (pairs.filter(~F.col("matched"))
-                      .select("request_key", *REQUEST_ID, "request_ts")
-                      .withColumn("_close_ms", F.unix_millis("request_ts") + window_ms)
-                      .withColumn("_day", F.floor(F.col("_close_ms") / DAY_MS)))
-    rep = (replies.withColumn("_ms", F.unix_millis("reply_ts"))
-                  .withColumn("_day", F.floor(F.col("_ms") / DAY_MS))
-                  .withColumn("_r", F.struct("reply_ts", "reply_partition", "reply_offset", "app_number")))
-    near = (timed_out.join(rep, (timed_out["request_key"] == rep["reply_key"]) & (timed_out["_day"] == rep["_day"])
-                           & (rep["_ms"] > timed_out["_close_ms"]))
-                     .select("request_key", *REQUEST_ID, "request_ts", "_r"))
-    first_per_day = rep.groupBy("reply_key", "_day").agg(F.min("_r").alias("_r"))
-    far = (timed_out.join(first_per_day, (timed_out["request_key"] == first_per_day["reply_key"])
-                          & (first_per_day["_day"] > timed_out["_day"]))
-                    .select("request_key", *REQUEST_ID, "request_ts", "_r"))
-    # The request's key and time ride along, so no join back to the timed-out requests is needed.
-    first = (near.unionByName(far).groupBy(*REQUEST_ID)
-                 .agg(F.first("request_key").alias("request_key"), F.first("request_ts").alias("request_ts"),
-                      F.min("_r").alias("_r")))
-    return first.select("request_key", *REQUEST_ID, "request_ts",
-                        F.col("_r.reply_partition").alias("reply_partition"),
-                        F.col("_r.reply_offset").alias("reply_offset"), F.col("_r.reply_ts").alias("reply_ts"),
-                        (F.unix_millis(F.col("_r.reply_ts")) - F.unix_millis("request_ts")).alias("late_by_ms"),
-                        F.col("_r.app_number").alias("app_number"))
+    """For timed-out requests, the first reply of the key after the window closed."""
+    requests, replies = request_side(valid_requests(request_log)), reply_side(valid_replies(reply_log))
+    probes = requests.select(F.col("request_key").alias("key"), (F.unix_millis("request_ts") + window_ms).alias("at"),
+                             F.struct("request_key", *REQUEST_ID, "request_ts").alias("probe"))
+    events = replies.select(F.col("reply_key").alias("key"), F.unix_millis("reply_ts").alias("at"),
+                            F.struct("reply_ts", "reply_partition", "reply_offset", "app_number").alias("event"))
+    sent_ms = F.unix_millis("probe.request_ts")
+    unanswered = F.col("before").isNull() | (F.col("before") < sent_ms - window_ms)
+    return (events_around(probes, events).filter(unanswered & F.col("after").isNotNull())
+            .select("probe.*", "after.reply_partition", "after.reply_offset", "after.reply_ts",
+                    (F.unix_millis("after.reply_ts") - sent_ms).alias("late_by_ms"), "after.app_number"))
 
 
 def orphan_replies(request_log: DataFrame, reply_log: DataFrame) -> DataFrame:
@@ -140,12 +136,12 @@ def join_fanout(request_log: DataFrame, reply_log: DataFrame, top: int = 100) ->
     """Top request keys by rows produced in the windowed join, with their request and reply counts."""
     requests = valid_requests(request_log)
     replies = valid_replies(reply_log)
-    pairs = pair_requests(requests, replies)
+    moments = per_moment(counted_pairs(requests, replies))
     req = (requests.filter(F.col("request_key").isNotNull())
                    .groupBy("request_key").agg(F.count(F.lit(1)).alias("requests")))
     rep = (replies.filter(F.col("request_key").isNotNull())
                   .groupBy("request_key").agg(F.count(F.lit(1)).alias("replies")))
-    rows = pairs.groupBy("request_key").agg(F.count(F.lit(1)).alias("join_rows"))
+    rows = moments.groupBy("request_key").agg(F.sum(F.col("requests") * F.greatest("replies", F.lit(1))).alias("join_rows"))
     per_key = (req.join(rows, "request_key").join(rep, "request_key", "left")
                   .select("request_key", "requests", F.coalesce("replies", F.lit(0)).alias("replies"), "join_rows"))
     best = per_key.orderBy(F.col("join_rows").desc(), F.col("request_key").asc()).limit(top)
@@ -176,10 +172,10 @@ def key_reply_health(request_log: DataFrame, reply_log: DataFrame, request_key:
     key = (request_key or "").lower()
     requests = valid_requests(request_log).filter(F.col("request_key") == key)
     replies = valid_replies(reply_log).filter(F.col("request_key") == key)
-    req = per_request(pair_requests(requests, replies))
-    hourly = (req.groupBy(F.date_trunc("hour", "request_ts").alias("hour_start"))
-                 .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("pairs") > 0).alias("answered"),
-                      F.sum("pairs").cast("bigint").alias("pairs"), F.max("max_abs_delay").alias("max_abs_delay_ms")))
+    moments = per_moment(counted_pairs(requests, replies))
+    hourly = (moments.groupBy(F.date_trunc("hour", "request_ts").alias("hour_start"))
+                     .agg(F.sum("requests").alias("requests"), _requests_if(F.col("replies") > 0).alias("answered"),
+                          F.sum(F.col("requests") * F.col("replies")).alias("pairs"), F.max("max_abs_delay").alias("max_abs_delay_ms")))
     return hourly.select("hour_start", "requests", "answered", (F.col("requests") - F.col("answered")).alias("timeouts"),
                          "pairs", "max_abs_delay_ms")
 
