@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corrflow.plans import corrections, decode, log_health, profiles, rates, replies, requests, service
+from corrflow.plans import backlog, corrections, decode, journeys, log_health, profiles, rates, replies, requests, service
 from corrflow.schemas import TAG_RATE, TAG_REPLY, TAG_REQUEST
 from corrflow.session import apply_defaults
 from corrflow.sources.logs import RATE_LOG, RATE_SHEET, REPLY_LOG, REQUEST_LOG, read_log, read_table
@@ -33,6 +33,10 @@ def _per_log(spark: SparkSession, tables_dir: str, job) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _arrivals(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, name) for name in ("request_arrivals", "reply_arrivals")]
+
+
 # The service pipeline -------------------------------------------------------
 
 def credit_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +48,11 @@ def wallclock_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recover_late_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    arrivals = [read_table(spark, tables_dir, name) for name in ("request_arrivals", "reply_arrivals")]
-    return corrections.recover_late_profiles(*_logs(spark, tables_dir, REQUEST_LOG, REPLY_LOG, RATE_LOG), *arrivals)
+    return corrections.recover_late_profiles(*_logs(spark, tables_dir, REQUEST_LOG, REPLY_LOG, RATE_LOG), *_arrivals(spark, tables_dir))
+
+
+def arrival_clock_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrections.arrival_clock_impact(*_logs(spark, tables_dir, REQUEST_LOG, REPLY_LOG), *_arrivals(spark, tables_dir))
 
 
 def reserve_app_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +110,10 @@ def encode_tagged_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_log(spark, tables_dir, service.encode_tagged_log)
 
 
+def repair_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _per_log(spark, tables_dir, lambda log, tag: service.repair_quarantined(log, tag)[0])
+
+
 def normalize_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_log(spark, tables_dir, log_health.normalize_keys)
 
@@ -125,6 +136,11 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_log(spark, tables_dir, lambda log, tag: log_health.offset_gaps(log))
 
 
+def consumer_backlog_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    logs = _logs(spark, tables_dir, REQUEST_LOG, REPLY_LOG)
+    return reduce(DataFrame.unionByName, map(backlog.backlog_peaks, logs, _arrivals(spark, tables_dir)))
+
+
 def partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_log(spark, tables_dir, lambda log, tag: log_health.partition_summary(log))
 
@@ -280,3 +296,12 @@ def request_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
 
 def distinct_keys_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.distinct_keys_daily_approx(*_logs(spark, tables_dir, REQUEST_LOG))
+
+
+def application_journeys(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return journeys.application_journeys(*_logs(spark, tables_dir, REQUEST_LOG, REPLY_LOG), gap_minutes)
+
+
+def pseudonymize_requests(spark: SparkSession, tables_dir: str, secret: str = "demo-secret") -> DataFrame:
+    """The export for analysts; pass a secret of your own for real data."""
+    return requests.pseudonymize_requests(*_logs(spark, tables_dir, REQUEST_LOG), secret)

@@ -114,6 +114,23 @@ def unknown_field_count(v, tag: str) -> Column:
     return reduce(lambda a, b: a + b, level(MESSAGE_FIELDS[tag], "$", True))
 
 
+def known_fields_json(v, tag: str) -> Column:
+    """The message as JSON text, without any field outside the schema of ``tag``; other values stay as they are."""
+    v = _col(v)
+
+    def level(spec: dict, path: str) -> Column:
+        fields = []
+        for name, kind in spec.items():
+            at = f"{path}.{name}"
+            value = F.variant_get(v, at, "variant")
+            if isinstance(kind, dict):
+                value = F.when(is_object(v, at), F.parse_json(level(kind, at))).otherwise(value)
+            fields.append(value.alias(name))
+        return F.to_json(F.struct(*fields))
+
+    return level({"_t": "string", **MESSAGE_FIELDS[tag]}, "$")
+
+
 def _shape_pattern(kind) -> str:
     """Regular expression over ``schema_of_variant`` output accepting the JSON types of ``kind``.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from corrflow.plans.decode import REQUEST_FIELDS, valid_requests
 
@@ -60,6 +62,30 @@ def key_payload_mismatch(request_log: DataFrame) -> DataFrame:
     return requests.filter(differs).select("partition", "offset", "request_key", "app_sequence")
 
 
+@F.pandas_udf(StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    """Unicode normalization form C, which Spark has no function for."""
+    return text.str.normalize("NFC")
+
+
+def pseudonymize_requests(request_log: DataFrame, secret: str) -> DataFrame:
+    """Valid requests with personal data replaced by tokens that are equal for equal people.
+
+    A token is the SHA-256 of ``secret``, a colon and the text in one form:
+    composed letters, no outer white space, lower case; for phone numbers
+    their digits. Null and empty texts have no token.
+    """
+    def token(form):
+        return F.when(F.length(form) > 0, F.sha2(F.concat(F.lit(f"{secret}:"), form), 256))
+
+    def plain(name):
+        return F.lower(F.regexp_replace(_composed(F.col(name)), r"(?U)^\s+|\s+\z", ""))
+    return valid_requests(request_log).select(
+        "partition", "offset", "ts", "request_key", "type_code",
+        *[token(plain(name)).alias(f"{name}_token") for name in ("surname", "given_name", "patronymic")],
+        token(phone_key(F.col("phone_number"))).alias("phone_token"), token(plain("email")).alias("email_token"))
+
+
 def hourly_counts(request_log: DataFrame) -> DataFrame:
     """Valid request records per UTC hour, zero-filled from the first to the last busy hour."""
     counts = (valid_requests(request_log)

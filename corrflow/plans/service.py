@@ -13,6 +13,7 @@ from corrflow.plans.decode import inspect_log, quarantine_rows, rate_changelog,
 from corrflow.plans.profiles import DEFAULT_SEGMENT, pair_requests, profiles_from
 from corrflow.plans.rates import current_rates, current_rates_from_changelog, rate_message
 from corrflow.schemas import PROFILE_KEY, RECORD_ID, TAG_RATE, TAG_REPLY, TAG_REQUEST
+from corrflow.session import checkpoint_root
 
 
 def application_identity_groups(request_log: DataFrame, reply_log: DataFrame) -> DataFrame:
@@ -115,3 +116,22 @@ def encode_tagged_log(log: DataFrame, tag: str) -> DataFrame:
         return rates.select("topic", "partition", "offset", F.lit(TAG_RATE).alias("tag"), value.alias("value"))
     raise ValueError(f"no encoder for tag {tag!r}")
 
+
+def without_unknown_fields(log: DataFrame, tag: str) -> DataFrame:
+    """Records rejected for unknown fields, as a log whose values lack those fields; ``removed`` lists their paths."""
+    checkpoint_root(log.sparkSession)
+    v = F.col("_v")
+    paths = F.array_sort(F.array_distinct(W.unknown_field_paths(v, tag)))
+    return (quarantine_rows(log, tag).filter(F.col("reason") == "unknown_field").withColumn("_v", W.parse_json_value("value"))
+            .select("key", F.encode(W.known_fields_json(v, tag), "UTF-8").alias("value"), "topic", "partition", "offset", "timestamp",
+                    paths.alias("removed"))
+            .checkpoint())
+
+
+def repair_quarantined(log: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
+    """Quarantined messages made valid by removing unknown fields, and those that still fail with their remaining reason."""
+    trimmed = without_unknown_fields(log, tag)
+    encoded = encode_tagged_log(trimmed, tag).select(*RECORD_ID, "value")
+    repaired = (trimmed.drop("value").join(encoded, RECORD_ID)
+                       .select("topic", "partition", "offset", "key", "value", "timestamp", "removed"))
+    return repaired, quarantine_rows(trimmed, tag)
