@@ -233,7 +233,9 @@ def repeated_windows_of_texts(docs: DataFrame, text: str = "text", min_words: in
     keyed = docs.withColumn("_key", text_key(text))
     anchors = _anchor_rows(keyed.select(F.col("_key").alias("key"), F.col(text).cast("string").alias("text")), min_words)
     common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    hits = anchors.join(common, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "n")).alias("_common")).withColumnRenamed("key", "_hit_key")
+    # Named by its complement, the count is shuffled on its own. The join can then split an anchor that very many texts hold.
+    common = common.select(F.bitwise_not("anchor").alias("_complement"), "n")
+    hits = anchors.join(common, F.col("anchor") == F.bitwise_not("_complement")).groupBy("key").agg(F.collect_set(F.struct("anchor", "n")).alias("_common")).withColumnRenamed("key", "_hit_key")
     # Joined with all their columns, so that one shuffle of the texts serves this and the final join.
     passages = (_passage_rows(keyed.join(hits, F.col("_key") == F.col("_hit_key")), keyed.columns.index(text), min_words)
                 .withColumn("passage_key", F.struct(F.xxhash64("name", "passage").alias("a"), F.xxhash64("passage", "name").alias("b"))))
