@@ -12,7 +12,6 @@ from one block to the next. Nothing is shuffled.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -33,7 +32,7 @@ KEPT_WORDS = 700_000
 # A mark right after a letter.
 _MARK = re.compile(rb"(?<=[a-z])[.,]")
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long, "
+PIECES = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, loss_tokens long, "
           "sequence_id long, offset long")
 
 
@@ -144,9 +143,10 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str =
 
     A text's tokens are its ids and ``end_id``. ``prompt`` names a column whose
     tokens come before and bear no loss. Columns: ``doc_id``; ``start``,
-    ``length``: the piece within its text; ``ids_crc32`` of its ids as
-    little-endian 32-bit numbers; ``doc_tokens``; ``loss_tokens`` in the piece;
-    ``sequence_id``, ``offset``. Each token lies in exactly one piece.
+    ``length``: the piece within its text; ``ids``: its token ids;
+    ``doc_tokens``; ``loss_tokens`` in the piece; ``sequence_id``, ``offset``.
+    Each token lies in exactly one piece, so the pieces of a sequence in the
+    order of ``offset`` are the sequence.
 
     Null and empty texts are one token. Repeated rows are packed each. Other
     columns are ignored. ``tokenizer_file`` is read by every executor.
@@ -159,10 +159,14 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str =
         loss_from: list[int] = []
 
         def rows(pieces) -> pa.RecordBatch:
-            table = [(names[i], start, length, zlib.crc32(ids[i][start:start + length].astype("<u4").tobytes()), len(ids[i]),
-                      max(0, start + length - max(start, loss_from[i])), sequence, offset) for i, start, length, sequence, offset in pieces]
-            columns = list(zip(*table)) or [[]] * 8
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [c.split()[0] for c in PIECES.split(", ")])
+            pieces = list(pieces)
+            places = [(names[i], start, length, len(ids[i]), max(0, start + length - max(start, loss_from[i])), sequence, offset)
+                      for i, start, length, sequence, offset in pieces]
+            columns = [pa.array(c, pa.int64()) for c in list(zip(*places)) or [[]] * 7]
+            ends = np.cumsum([0, *(length for _, _, length, _, _ in pieces)], dtype=np.int32)
+            tokens = np.concatenate([np.zeros(0, np.int32), *(ids[i][start:start + length] for i, start, length, _, _ in pieces)])
+            columns.insert(3, pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)))
+            return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
 
         for batch in batches:
             for a, b in W.text_blocks(batch.column(2)):
@@ -175,7 +179,7 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str =
                     packer.open = [(old[i], *rest) for i, *rest in packer.open]
                     names, ids, loss_from = ([values[i] for i in old] for values in (names, ids, loss_from))
                     names += part.column(0).to_pylist()
-                    ids += [np.concatenate([p, o, [end_id]]).astype(np.uint32) for p, o in zip(before, own)]
+                    ids += [np.concatenate([p, o, [end_id]]).astype(np.int32) for p, o in zip(before, own)]
                     loss_from += [len(p) for p in before]
                     lengths = np.array([len(x) for x in ids], np.int64)
                     lengths[:len(old)] = 0

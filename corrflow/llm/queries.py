@@ -7,7 +7,9 @@ looked for in the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +69,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxic")
 
 
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list of ids as little-endian 32-bit numbers."""
+    values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as training sequences of at most 4096 tokens."""
-    return packing.pack_texts(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_TEXT)
+    """Where each piece of every document lies in training sequences of at most 4096 tokens, with a checksum of its ids."""
+    packed = packing.pack_texts(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_TEXT)
+    return packed.select("doc_id", "start", "length", F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32"),
+                         "doc_tokens", "loss_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

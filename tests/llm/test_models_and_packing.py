@@ -53,7 +53,7 @@ def check_packing(rows, ids_of, limits):
         ids, at = ids_of[doc_id], 0
         for p in sorted(pieces, key=lambda p: p.start):
             assert (p.start, p.doc_tokens) == (at, len(ids)) and p.length > 0
-            assert p.ids_crc32 == zlib.crc32(np.array(ids[at:at + p.length], "<u4").tobytes())
+            assert p.ids == ids[at:at + p.length]
             at += p.length
         assert at == len(ids)
     assert documents.keys() == ids_of.keys()
@@ -86,6 +86,14 @@ def test_every_token_is_packed_once(make_docs, limits, monkeypatch):
     assert packing.pack_texts(make_docs([]), file, 2).collect() == []
 
 
+def test_packed_sequences_have_checksums_of_the_ids(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    packed = packing.pack_texts(docs, queries.tokenizer_file("word_bpe_49k.json"), queries.END_OF_TEXT).collect()
+    sums = {(r.doc_id, r.start, r.length, zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in packed}
+    assert {(r.doc_id, r.start, r.length, r.ids_crc32) for r in queries.packed_sequences(spark, tables).collect()} == sums
+
+
 def test_toxicity_is_learnt_and_holds_on_unseen_texts(make_docs, spark):
     rng = random.Random(6)
     neutral, rude = [f"plain{i}" for i in range(300)], ["grumblehead", "mudface", "slimebrain"]
@@ -114,3 +122,4 @@ def test_pipeline_runs_over_whole_tables(spark, data_dir):
         assert stage(spark, docs, tables).columns == docs.columns
     packed = corpus_pipeline.run(spark, tables)
     assert 0 < packed.select("doc_id").distinct().count() <= docs.count()
+    assert packed.filter(F.size("ids") != F.col("length")).isEmpty()
