@@ -16,13 +16,15 @@ from corrflow.session import checkpoint_root
 
 # Sites whose boilerplate is sent to every task; beyond that the pages are joined by site.
 BROADCAST_SITES = 10_000
+# Page headers and footers stand on a twelfth of a site's pages or more, ordinary repeated lines on a twentieth at most.
+MAX_SHARE = 0.065
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def boilerplate_lines(pages: DataFrame, text: str = "text", site: str = "source", max_share: float = 0.1,
+def boilerplate_lines(pages: DataFrame, text: str = "text", site: str = "source", max_share: float = MAX_SHARE,
                       min_pages: int = 5) -> DataFrame:
     """One row per site with boilerplate: ``site``, ``pages`` and the hashes ``lines`` of its boilerplate lines.
 
@@ -49,7 +51,7 @@ def boilerplate_lines(pages: DataFrame, text: str = "text", site: str = "source"
                   .groupBy("site", "pages").agg(F.collect_list("line").alias("lines")))
 
 
-def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source", max_share: float = 0.1,
+def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source", max_share: float = MAX_SHARE,
                      min_pages: int = 5) -> DataFrame:
     """The pages with boilerplate lines cut out of ``text``; adds ``lines_dropped``.
 

@@ -37,7 +37,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the lines that their source repeats on more than a tenth of its pages."""
+    """Documents without the lines that their source repeats on a large share of its pages."""
     return line_dedup.drop_boilerplate(_table(spark, tables_dir, "documents"))
 
 

@@ -69,6 +69,14 @@ def test_boilerplate_goes_from_its_own_site_only(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).collect() == []
 
 
+def test_a_header_on_a_twelfth_of_the_pages_is_boilerplate(spark):
+    # Made-up pages: every twelfth has the header, every twentieth an ordinary line that recurs.
+    rows = [(i, "\n".join(["header"] * (i % 12 == 0) + ["saying"] * (i % 20 == 0) + [f"text {i}"]), "site") for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert got == {i: text.removeprefix("header\n") for i, text, _ in rows}
+
+
 def plain_fingerprint(text):
     words = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] if len(words) > 2 else [" ".join(words)] * bool(words)
