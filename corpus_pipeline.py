@@ -21,9 +21,9 @@ def _like(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the limit."""
+    """Documents whose toxicity score is below the threshold of their language."""
     scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, tables_dir))
-    return scored.filter(F.col("score") < queries.TOXIC_FROM).select(*docs.columns)
+    return scored.filter(~F.col("toxic")).select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -115,6 +115,14 @@ def test_toxicity_is_learnt_and_holds_on_unseen_texts(make_docs, spark):
     assert {r.score < 0.5 for r in toxicity.score_toxicity(odd, unlearnt).collect()} == {True}
 
 
+def test_toxic_documents_go_by_the_threshold_of_their_language(spark, monkeypatch):
+    model = toxicity._unlearnt(0.4)
+    model.thresholds["de"] = 0.3
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
+    docs = spark.createDataFrame([(1, "a", "de"), (2, "a", "en"), (3, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.reject_toxic(spark, docs, "").collect()} == {2, 3}
+
+
 def test_pipeline_runs_over_whole_tables(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
