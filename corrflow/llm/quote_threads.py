@@ -2,7 +2,7 @@
 
 Mail and forum replies repeat what they answer behind ``>`` marks, nested as
 deep as the exchange. Each quoted line is normalised and hashed, and joined to
-the message of the same archive that wrote it first. Most of a message's
+the message of the same archive that wrote it last before. Most of a message's
 innermost quotes point to the message it answers. The links give every message
 its place in a conversation, and the quotes themselves are dropped.
 """
@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corrflow.operators.next_event import events_around
 from corrflow.session import checkpoint_root
 
+# Message numbers that are put in order together, so one task never orders all copies of a common line.
+NUMBERS_PER_BUCKET = 10_000
+
 _MARKS = r"^\s*(?:>\s?)*"
 
 
@@ -40,17 +44,17 @@ def _passages(messages: DataFrame) -> DataFrame:
 def reply_links(messages: DataFrame) -> DataFrame:
     """``group, message, parent``: the earlier message that each message answers, where its quotes tell.
 
-    The parent is sought among the least nested quotes that have an original.
-    It is the message that wrote most of them, the later one on a tie.
+    A quoted line refers to the last message before that wrote it, since short
+    answers recur. The parent is sought among the least nested quotes that have
+    an original. It is the message that wrote most of them, the earlier one on a
+    tie: a later one may have repeated a line of it, but not the other way round.
     """
-    passages = _passages(messages)
-    # One original for each passage, however often it was written.
-    originals = passages.filter("level = 0").groupBy("group", "passage").agg(F.min("message").alias("parent"))
-    quotes = passages.filter("level > 0")
-    votes = (quotes.join(originals, ["group", "passage"]).filter(F.col("parent") < F.col("message"))
-                   .groupBy("group", "message", "level", "parent").agg(F.count("*").alias("n")))
-    return (votes.groupBy("group", "message").agg(F.max(F.struct(-F.col("level"), "n", "parent")).alias("best"))
-                 .select("group", "message", F.col("best.parent").alias("parent")))
+    passages = _passages(messages).withColumn("key", F.struct("group", "passage"))
+    originals = passages.filter("level = 0").select("key", F.col("message").alias("at"), F.struct("message").alias("event")).distinct()
+    quotes = passages.filter("level > 0").select("key", (F.col("message") - 1).alias("at"), F.struct("group", "message", "level").alias("probe"))
+    votes = (events_around(quotes, originals, NUMBERS_PER_BUCKET).filter(F.col("before").isNotNull())
+             .groupBy("probe.group", "probe.message", "probe.level", F.col("before").alias("parent")).agg(F.count("*").alias("n")))
+    return (votes.groupBy("group", "message").agg(F.max_by("parent", F.struct(-F.col("level"), "n", -F.col("parent"))).alias("parent")))
 
 
 def rebuild_conversations(messages: DataFrame, group: str = "conv_id", order: str = "turn", text: str = "text") -> DataFrame:

@@ -64,6 +64,17 @@ def test_replies_are_linked_and_freed_of_quotes(spark):
     assert [(r.root, r.depth) for r in quote_threads.rebuild_conversations(chain).collect()] == [(0, i) for i in range(40)]
 
 
+def test_a_repeated_answer_is_linked_to_its_latest_writer(spark, monkeypatch):
+    # Made-up chats; the second quotes a message of which one line was repeated later.
+    chat = ["a", "> a\nok", "> ok\nb", "> b\nok", "> ok\nc"]
+    rows = [(1, i, text) for i, text in enumerate(chat)] + [(2, 0, "thanks\nplan"), (2, 1, "thanks"), (2, 2, "> thanks\n> plan\nyes")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, text string")
+    for numbers in (10_000, 2):
+        monkeypatch.setattr(quote_threads, "NUMBERS_PER_BUCKET", numbers)
+        parents = {(r.group, r.message): r.parent for r in quote_threads.rebuild_conversations(messages).collect()}
+        assert parents == {(1, 0): None, (1, 1): 0, (1, 2): 1, (1, 3): 2, (1, 4): 3, (2, 0): None, (2, 1): None, (2, 2): 0}
+
+
 @pytest.mark.parametrize("dimensions", [3, 64])
 def test_neighbours_equal_a_full_scan(spark, monkeypatch, dimensions):
     monkeypatch.setattr(vector_search, "ROWS_PER_BLOCK", 100)
