@@ -5,7 +5,8 @@ templates. A template that stands in the document gives many hits with one
 offset between both positions: one diagonal. Hits are counted by diagonal,
 diagonals a few words apart are merged (a word put in or left out moves the
 rest of a notice to the next diagonal), and the merged span is verified by the
-share of the template's k-grams that it holds.
+share of the template's words that its k-grams cover. Of templates that differ
+by a word or two, only the one that fits a place best counts there.
 """
 
 from __future__ import annotations
@@ -19,11 +20,17 @@ from pyspark.sql import Window
 
 @dataclass(frozen=True)
 class Template:
-    """Words to look for; ``exact`` ones must stand there whole."""
+    """Words to look for; ``exact`` ones must stand there whole.
+
+    Of the words in ``name``, if any, one at least must be there. Templates with
+    the same ``family`` are variants, of which a place can be only one.
+    """
 
     label: str
     text: str
     exact: bool = False
+    name: str = ""
+    family: str = ""
 
 
 PHRASES = [
@@ -39,21 +46,23 @@ NOTICES = [
     Template("apache", "you may not use this file except in compliance with the license"
                        " you may obtain a copy of the license at"),
     Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"),
-    Template("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    Template("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
+             name="lesser"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
                     " provided that the following conditions are met"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"
                     " is hereby granted"),
     Template("mpl", "this source code form is subject to the terms of the mozilla public license"),
-    Template("unlicense", "this is free and unencumbered software released into the public domain"),
-    Template("cc-by", "licensed under cc by 4 0"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", name="unencumbered"),
+    *(Template(f"cc-{kind}", f"licensed under cc {kind.replace('-', ' ')} 4 0", name="cc by", family="cc")
+      for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")),
 ]
 
-PHRASE_GRAM, NOTICE_GRAM = 2, 4
+SHORT_GRAM, NOTICE_GRAM = 2, 4
+# A changed word can hide as many words as a k-gram has, so notices of fewer words are sought by short k-grams.
+SHORT_NOTICE = 12
 MERGE_WITHIN = 3
-LEAST_SHARE = 0.7
+LEAST_SHARE = 2 / 3
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -73,10 +82,13 @@ def _template_grams(spark: SparkSession, templates: list[Template]) -> DataFrame
     """One row for each place of a k-gram in a template; as many as the templates have words."""
     rows = []
     for number, template in enumerate(templates):
-        words, k = template.text.split(), PHRASE_GRAM if template.exact else NOTICE_GRAM
-        rows += [(number, template.label, template.exact, len(words), len(words) - k + 1, at, " ".join(words[at:at + k]))
+        words = template.text.split()
+        k = SHORT_GRAM if template.exact or len(words) < SHORT_NOTICE else NOTICE_GRAM
+        named = [at for at, word in enumerate(words) if not template.name or word in template.name.split()]
+        rows += [(number, template.label, template.exact, template.family or str(number), named, len(words), k, at, " ".join(words[at:at + k]))
                  for at in range(len(words) - k + 1)]
-    return spark.createDataFrame(rows, "template int, label string, exact boolean, length int, n_grams int, template_at int, gram string")
+    return spark.createDataFrame(rows, "template int, label string, exact boolean, family string, named array<int>, length int, k int, "
+                                       "template_at int, gram string")
 
 
 def licence_spans(docs: DataFrame, text: str = "text", templates: list[Template] | None = None) -> DataFrame:
@@ -84,7 +96,7 @@ def licence_spans(docs: DataFrame, text: str = "text", templates: list[Template]
 
     Columns: ``key`` (of the text), ``template``, ``label``, ``exact``,
     ``first_word``, ``n_words`` (of the span, words counted from 0) and
-    ``share`` (of the template's k-grams that are there). Null texts count as empty.
+    ``share`` (of the template's words that are there). Null texts count as empty.
     """
     spark = docs.sparkSession
     grams = _template_grams(spark, PHRASES + NOTICES if templates is None else templates)
@@ -96,19 +108,19 @@ def licence_spans(docs: DataFrame, text: str = "text", templates: list[Template]
         return F.when(F.size("words") >= k, joined)
 
     hits = None
-    for k, exact in ((PHRASE_GRAM, True), (NOTICE_GRAM, False)):
-        places = grams.filter(F.col("exact") == exact).withColumn("gram_hash", F.xxhash64("gram")).withColumnRenamed("gram", "template_gram")
+    for k in (SHORT_GRAM, NOTICE_GRAM):
+        places = grams.filter(F.col("k") == k).withColumn("gram_hash", F.xxhash64("gram")).withColumnRenamed("gram", "template_gram")
         rolled = (words.select("key", F.posexplode(rolling(k)).alias("at", "gram")).withColumn("gram_hash", F.xxhash64("gram")))
         # The templates are a fixed list of a few hundred k-grams, so that side is always small.
         found = (rolled.join(F.broadcast(places), "gram_hash").filter(F.col("gram") == F.col("template_gram"))
-                       .select("key", "template", "label", "exact", "length", "n_grams", "template_at", "at"))
+                       .select("key", "template", "label", "exact", "family", "named", "length", "k", "template_at", "at"))
         hits = found if hits is None else hits.unionByName(found)
-    template = ["key", "template", "label", "exact", "length", "n_grams"]
+    template = ["key", "template", "label", "exact", "family", "named", "length", "k"]
     # Copies of a text give the same hits; a place of a template counts once for each diagonal.
     diagonals = (hits.withColumn("diagonal", F.col("at") - F.col("template_at"))
                      .groupBy(*template, "diagonal")
                      .agg(F.collect_set("template_at").alias("seen"), F.min("at").alias("first_word"), F.max("at").alias("last_gram")))
-    whole = diagonals.filter(F.col("exact") & (F.size("seen") == F.col("n_grams"))).select(
+    whole = diagonals.filter(F.col("exact") & (F.size("seen") == F.col("length") - F.col("k") + 1)).select(
         "key", "template", "label", "exact", F.col("diagonal").alias("first_word"), F.col("length").alias("n_words"), F.lit(1.0).alias("share"))
     # A text's diagonals of one template: as many as the text has places, so a window of them is bounded by the text.
     by_template = Window.partitionBy("key", "template").orderBy("diagonal")
@@ -116,12 +128,17 @@ def licence_spans(docs: DataFrame, text: str = "text", templates: list[Template]
               .withColumn("new", (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(by_template) > MERGE_WITHIN).cast("int"))
               .withColumn("span", F.sum("new").over(by_template))
               .groupBy(*template, "span")
-              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("n_seen"), F.min("first_word").alias("first_word"),
-                   F.max("last_gram").alias("last_gram"))
-              .withColumn("share", F.col("n_seen") / F.col("n_grams"))
-              .filter(F.col("share") >= LEAST_SHARE)
-              .select("key", "template", "label", "exact", "first_word",
-                      (F.col("last_gram") + NOTICE_GRAM - F.col("first_word")).alias("n_words"), "share"))
+              .agg(F.flatten(F.collect_list("seen")).alias("seen"), F.min("first_word").alias("first_word"), F.max("last_gram").alias("last_gram"))
+              .withColumn("covered", F.array_distinct(F.flatten(F.transform("seen", lambda at: F.sequence(at, at + F.col("k") - 1)))))
+              .withColumn("share", F.size("covered") / F.col("length"))
+              .filter((F.col("share") >= LEAST_SHARE) & F.arrays_overlap("covered", "named")))
+    # Variants of one notice begin within a few words of each other.
+    by_family = Window.partitionBy("key", "family").orderBy("first_word")
+    by_fit = Window.partitionBy("key", "family", "place").orderBy(F.size("covered").desc(), F.desc("share"))
+    merged = (merged.withColumn("apart", (F.col("first_word") - F.lag("first_word", 1, -1 << 30).over(by_family) > MERGE_WITHIN).cast("int"))
+              .withColumn("place", F.sum("apart").over(by_family))
+              .withColumn("fit", F.rank().over(by_fit)).filter("fit = 1")
+              .select("key", "template", "label", "exact", "first_word", (F.col("last_gram") + F.col("k") - F.col("first_word")).alias("n_words"), "share"))
     return whole.unionByName(merged)
 
 

@@ -26,6 +26,20 @@ def test_licence_phrases_and_notices(make_docs):
     assert license_scan.scan_licences(make_docs([])).collect() == []
 
 
+def test_notices_are_found_with_one_word_added_or_changed(make_docs):
+    cases = [("cc-by-nc", "Licensed under the CC BY-NC 4.0 license"), ("", "Licensed under ABC 4.0"), ("", "This is free software released into the public domain")]
+    for notice in license_scan.NOTICES:
+        words = notice.text.split()
+        # Another word in the licence's name makes another licence.
+        name = [*notice.name.split(), *notice.label.split("-")]
+        cases += [(notice.label, " ".join(words[:i] + ["really"] + words[i:])) for i in range(len(words) + 1)]
+        cases += [(notice.label, " ".join(words[:i] + ["really"] + words[i + 1:])) for i in range(len(words)) if words[i] not in name]
+    found = {r.doc_id: r.labels for r in license_scan.scan_licences(make_docs([(i, text) for i, (_, text) in enumerate(cases)])).collect()}
+    wrong = [(label, text, found[i]) for i, (label, text) in enumerate(cases)
+             if label != ",".join(x for x in found[i].split(",") if label != "lgpl" or x != "gpl")]
+    assert wrong == []
+
+
 def test_edits_take_text_from_the_next_document(make_docs, monkeypatch):
     monkeypatch.setattr(weighted_sampling, "ROWS_PER_BLOCK", 3)
     rng = random.Random(1)
