@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corrflow.llm import (license_scan, line_dedup, packing, piece_encoding, simhash, substring_dedup, toxicity, vector_search,
+from corrflow.llm import (license_scan, line_dedup, packing, personal_data, piece_encoding, simhash, substring_dedup, toxicity, vector_search,
                           weighted_sampling)
 
 TOXIC_FROM = 0.7
@@ -95,3 +95,16 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scan.scan_licences(_table(spark, tables_dir, "documents"))
+
+
+def documents_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where: ``kind:start:end`` by kind, then by place."""
+    found = _table(spark, tables_dir, "documents").select("doc_id", personal_data.personal_spans(F.col("text")).alias("found"))
+    base = [kind.name for kind in personal_data.BASE_KINDS]
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(places(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+                        places(F.col("found")).alias("spans"), F.array_max(F.transform("found", lambda s: s["score"])).alias("highest_score"))
