@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corrflow.llm import (license_scan, line_dedup, packing, personal_data, piece_encoding, simhash, substring_dedup, toxicity, vector_search,
+from corrflow.llm import (lexical_search, license_scan, line_dedup, packing, personal_data, piece_encoding, simhash, substring_dedup, toxicity, vector_search,
                           weighted_sampling)
 
 TOXIC_FROM = 0.7
@@ -108,3 +108,8 @@ def documents_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts, F.sha2(places(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
                         places(F.col("found")).alias("spans"), F.array_max(F.transform("found", lambda s: s["score"])).alias("highest_score"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that score highest for the words of each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
