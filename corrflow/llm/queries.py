@@ -105,8 +105,10 @@ def documents_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
-    return found.select("doc_id", *counts, F.sha2(places(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, base), F.sha2(places(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
                         places(F.col("found")).alias("spans"), F.array_max(F.transform("found", lambda s: s["score"])).alias("highest_score"))
 
 

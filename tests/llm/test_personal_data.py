@@ -1,5 +1,6 @@
 """Personal data spans. All people, numbers and addresses are made up for the tests."""
 
+import hashlib
 import re
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from corrflow.llm import personal_data
+from corrflow.llm import personal_data, queries
 
 # Plain patterns and checks, as a slow model of the base kinds.
 PLAIN = {
@@ -69,3 +70,12 @@ def test_masking_keeps_all_other_text(make_docs):
 @pytest.mark.parametrize("unit", ["1", "a", "a@", "+1(", "1.1.", "1-", "GB82 ", "@a"])
 def test_long_texts_take_time_in_proportion(unit):
     personal_data.spans_of(unit * (1_000_000 // len(unit)))
+
+
+def test_table_query_equals_the_plain_patterns(spark, data_dir):
+    got = {r.doc_id: r for r in queries.documents_personal_data(spark, f"{data_dir}/odd").collect()}
+    for doc in spark.read.parquet(f"{data_dir}/odd/documents.parquet").select("doc_id", "text").collect():
+        row, spans = got[doc.doc_id], plain_spans(doc.text or "")
+        assert [row[f"n_{kind}"] for kind in PLAIN] == [sum(s[0] == kind for s in spans) for kind in PLAIN]
+        digest = ",".join(":".join(map(str, s)) for s in spans)
+        assert row.base_sha256 == hashlib.sha256(digest.encode()).hexdigest() and row.spans.startswith(digest)
