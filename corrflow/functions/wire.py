@@ -40,10 +40,13 @@ def _col(c) -> Column:
 def parse_json_value(value) -> Column:
     """Parse a BINARY message value into a VARIANT; null when it is not UTF-8 JSON."""
     value = _col(value)
-    # The parser stops after the first JSON value. Inside brackets, anything that follows it is an error or a second element.
-    alone = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    text = value.cast("string")
+    # The parser stops after the first JSON value. Inside brackets, anything that follows it is an error or a second element,
+    # unless it closes the bracket itself. No text closes a bracket and a brace alike, so texts with a bracket must also parse in braces.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.variant_get(alone, "$[1]", "variant").isNull()
-    return F.when(F.is_valid_utf8(value) & single, F.variant_get(alone, "$[0]", "variant"))
+    closed = F.when(text.contains("]"), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()).otherwise(F.lit(True))
+    return F.when(F.is_valid_utf8(value) & single & closed, F.variant_get(alone, "$[0]", "variant"))
 
 
 def json_type(v, path: str) -> Column:

@@ -63,3 +63,11 @@ def interval_anti_join(left: DataFrame, right: DataFrame, left_key: str, right_k
     lhs, rhs, condition = _bucketed(left, right.select(right_key, right_time), left_key, right_key, left_time, right_time,
                                     window_ms, bucket_ms)
     return lhs.join(rhs, condition, "left_anti").select(*left.columns)
+
+
+def interval_semi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                       left_time: str, right_time: str, window_ms: int, bucket_ms: int | None = None) -> DataFrame:
+    """Left rows with at least one right row of equal key and ``|t_r - t_l| <= window_ms``; no pairs are built."""
+    lhs, rhs, condition = _bucketed(left, right.select(right_key, right_time), left_key, right_key, left_time, right_time,
+                                    window_ms, bucket_ms)
+    return lhs.join(rhs, condition, "left_semi").select(*left.columns)

@@ -21,7 +21,7 @@ from corrflow.operators.lookup import lookup_left_join
 from corrflow.plans.decode import ON_ERROR_QUARANTINE, valid_replies, valid_requests
 from corrflow.plans.rates import current_rates
 from corrflow.schemas import (PARAMETERS_TYPE, PROFILE_COLUMNS, STATUS_SUCCESS, TAG_PROFILE, TAG_RESERVATION,
-                              TOPIC_RESERVATIONS)
+                              TOPIC_PROFILES, TOPIC_RESERVATIONS)
 
 DEFAULT_WINDOW_MS = 3000
 DEFAULT_SEGMENT = 1
@@ -180,19 +180,22 @@ def audit_trail(request_log: DataFrame, reply_log: DataFrame, window_ms: int = D
     return audit_rows(requests, pairs)
 
 
-def profile_message(profiles: DataFrame) -> DataFrame:
-    """Profiles as log records: key = lower-case request key, value = tagged JSON of the profile."""
-    body = F.struct(
+def profile_value() -> Column:
+    """The tagged JSON of a profile, from the columns of a profile row."""
+    return W.encode_message(TAG_PROFILE, F.struct(
         F.col("status").alias("status"),
         F.col("actual_timestamp").alias("actualTimestamp"),
         F.struct(F.col("app_number").alias("appNumber"), F.col("segment_code_id").alias("segmentCodeId"),
                  F.col("rate").alias("rate"), F.col("raw_id").alias("rawId"),
                  F.struct(F.col("state_code").alias("code"), F.col("state_name").alias("name"),
                           F.col("is_final").alias("isFinal"), F.col("parameters").alias("parameters")
-                          ).alias("state")).alias("data"))
-    return profiles.select(K.encode_text_key("request_key").alias("key"),
-                           W.encode_message(TAG_PROFILE, body).alias("value"),
-                           F.col("request_ts").alias("timestamp"), *PROFILE_COLUMNS)
+                          ).alias("state")).alias("data")))
+
+
+def profile_message(profiles: DataFrame, *more: str) -> DataFrame:
+    """Profiles with their messages: under the lower-case request key, at the later time of request and reply, as tagged JSON."""
+    return profiles.select(K.encode_text_key("request_key").alias("key"), profile_value().alias("value"),
+                           F.lit(TOPIC_PROFILES).alias("topic"), F.greatest("request_ts", "reply_ts").alias("timestamp"), *PROFILE_COLUMNS, *more)
 
 
 def backfill_profiles(request_log: DataFrame, reply_log: DataFrame, rate_log: DataFrame, from_ts, to_ts,

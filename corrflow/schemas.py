@@ -32,6 +32,7 @@ TAG_RATE = "irbcsc"         # rate by customer segment code
 # Topic names of the service.
 TOPIC_RESERVATIONS = "app-number-request"
 TOPIC_RATES = "segment-code-table"
+TOPIC_PROFILES = "profile-response"
 
 # Field specs in wire (schema) order. Kinds: string, int, bigint, double,
 # boolean, date, object (nested dict), pairs (list of key/value objects).

@@ -62,7 +62,7 @@ def test_stream_recovers_records_behind_the_watermark(spark, tmp_path):
     # Without recovery the late request has no profile.
     assert 4 not in {x.request_offset for x in S.read_profiles(spark, out).collect()}
     for _ in range(2):
-        S.recover_late_records(q, r, rates, out)
+        S.recover_late_records(spark, current_rates(rates), out)
         assert _ids(S.read_profiles(spark, out)) == _ids(complete)
         assert S.read_reservations(spark, out).count() == reserve_app_numbers(q).count()
 
