@@ -11,7 +11,7 @@ from one block to the next. Nothing is shuffled.
 
 from __future__ import annotations
 
-import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,14 +26,18 @@ from pyspark.sql import functions as F
 from corrflow.llm import words as W
 
 BLOCK_TEXTS = 1000
-# Words whose ids a worker process keeps at most before it starts anew.
-KEPT_WORDS = 700_000
+WORDS_AT_ONCE = 500
+# Words and their ids that a worker process keeps before it starts anew.
+KEPT_BYTES = 128 << 20
 
-# A mark right after a letter.
-_MARK = re.compile(rb"(?<=[a-z])[.,]")
+_BYTES = np.arange(256)
+_SEPARATORS = np.isin(_BYTES, [10, 32])
+# Words also part between a letter and one of these marks.
+_LETTER_AND_MARK = ((_BYTES >= 97) & (_BYTES <= 122), np.isin(_BYTES, list(b".,")))
 
-PIECES = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, loss_tokens long, "
-          "sequence_id long, offset long")
+# What is known of each piece: its token ids, or their CRC-32 as little-endian 32-bit numbers.
+IDS, CRC32 = "ids", "ids_crc32"
+_CONTENT = {IDS: "array<int>", CRC32: "long"}
 
 
 @dataclass(frozen=True)
@@ -48,28 +52,58 @@ class Limits:
 class WordTokenizer:
     """Ids of whole texts from a lower-casing tokenizer that never merges across a space or from a letter to a mark, nor splits letters.
 
-    Each different word is encoded once. A mark after a letter starts a word of
-    its own here, and A-Z are lower-cased first, so that fewer words differ.
+    Each different word is encoded once and then known by its hash. A mark
+    after a letter starts a word of its own here, and A-Z are lower-cased first, so
+    that fewer words differ.
     """
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.known = W.KnownWords(self._find, KEPT_WORDS)
-
-    def _find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        # ASCII letters alone are one word to the tokenizer as well, so only its merges are needed.
-        merge = self.tokenizer.model.tokenize
-        other = [w for w in words if not w.isalpha()]
-        coded = dict(zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)))
-        ids = [coded[w].ids if w in coded else [t.id for t in merge(w.decode())] for w in words]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [_MARK.sub(rb" \g<0>", t.encode().lower().replace(b"\n", b" ")).split(b" ") for t in texts]
-        ids, ends = self.known.ids(list(chain.from_iterable(split)))
-        return np.split(ids, ends[np.cumsum(list(map(len, split)))[:-1]]) if split else []
+        self.known = W.KnownWords(self._find, KEPT_BYTES)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.tokenizer.get_vocab_size())])
+
+    def _find(self, hashes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        words = self.block.texts(self.place[np.searchsorted(self.hashes, np.array(hashes, np.uint64))])
+        # Letters alone are one word to the tokenizer as well, so many can be encoded in one text and told apart by the tokens that end words.
+        words = [w.decode() for w in words]
+        alone = np.fromiter(map(str.isalpha, words), bool, len(words))
+        letters = np.flatnonzero(alone)
+        joined = [" ".join(words[i] for i in letters[at:at + WORDS_AT_ONCE].tolist()) for at in range(0, len(letters), WORDS_AT_ONCE)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self._encode(joined)), np.int32)
+        last = np.flatnonzero(self.ends_word[ids])
+        if len(last) != len(letters):
+            letters, ids, last = letters[:0], ids[:0], last[:0]
+        sizes = np.zeros(len(words), np.int64)
+        sizes[letters] = np.diff(last, prepend=-1)
+        others = np.flatnonzero(sizes == 0)
+        found = [e.ids for e in self._encode([words[i] for i in others.tolist()])]
+        sizes[others] = list(map(len, found))
+        out, from_letters = np.empty(sizes.sum(), np.int32), np.repeat(np.isin(np.arange(len(words)), letters), sizes)
+        out[from_letters], out[~from_letters] = ids, np.fromiter(chain.from_iterable(found), np.int32)
+        return out, sizes
+
+    def _encode(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; a null has none."""
+        self.block = W.split_words(texts, _SEPARATORS, lower=True, marks=_LETTER_AND_MARK)
+        hashes = self.block.hashes()
+        order = np.argsort(hashes)
+        new = np.diff(hashes[order], prepend=np.uint64(0)) != 0
+        new[:1] = True
+        self.place = order[new]
+        self.hashes = hashes[self.place]
+        number = np.empty(len(hashes), np.int64)
+        number[order] = np.cumsum(new) - 1
+        found, ends = self.known.ids(self.hashes.tolist())
+        sizes = np.diff(ends)[number]
+        last = np.cumsum(sizes)
+        ids = found[np.arange(last[-1] if len(last) else 0) + np.repeat(ends[number] - last + sizes, sizes)]
+        return np.split(ids, np.concatenate([[0], last])[self.block.first[1:-1]]) if len(texts) else []
 
 
 @lru_cache(maxsize=1)
@@ -138,19 +172,21 @@ class Packer:
 
 
 def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text",
-               prompt: str | None = None, limits: Limits = Limits(), cut: bool = True) -> DataFrame:
+               prompt: str | None = None, limits: Limits = Limits(), cut: bool = True, content: str = IDS) -> DataFrame:
     """One row for each piece of a text: where it comes from and where it lies.
 
     A text's tokens are its ids and ``end_id``. ``prompt`` names a column whose
     tokens come before and bear no loss. Columns: ``doc_id``; ``start``,
-    ``length``: the piece within its text; ``ids``: its token ids;
-    ``doc_tokens``; ``loss_tokens`` in the piece; ``sequence_id``, ``offset``.
+    ``length``: the piece within its text; ``ids``: its token ids, or with
+    ``content=CRC32`` ``ids_crc32``, their checksum; ``doc_tokens``; ``loss_tokens`` in the piece; ``sequence_id``, ``offset``.
     Each token lies in exactly one piece, so the pieces of a sequence in the
     order of ``offset`` are the sequence.
 
     Null and empty texts are one token. Repeated rows are packed each. Other
     columns are ignored. ``tokenizer_file`` is read by every executor.
     """
+    schema = f"doc_id long, start long, length long, {content} {_CONTENT[content]}, doc_tokens long, loss_tokens long, sequence_id long, offset long"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
         packer = Packer(limits, cut, TaskContext.get().partitionId() << 36)
@@ -163,17 +199,20 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str =
             places = [(names[i], start, length, len(ids[i]), max(0, start + length - max(start, loss_from[i])), sequence, offset)
                       for i, start, length, sequence, offset in pieces]
             columns = [pa.array(c, pa.int64()) for c in list(zip(*places)) or [[]] * 7]
-            ends = np.cumsum([0, *(length for _, _, length, _, _ in pieces)], dtype=np.int32)
-            tokens = np.concatenate([np.zeros(0, np.int32), *(ids[i][start:start + length] for i, start, length, _, _ in pieces)])
-            columns.insert(3, pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)))
-            return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
+            tokens = [ids[i][start:start + length] for i, start, length, _, _ in pieces]
+            if content == CRC32:
+                columns.insert(3, pa.array([zlib.crc32(t.astype("<i4", copy=False)) for t in tokens], pa.int64()))
+            else:
+                ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+                columns.insert(3, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *tokens]))))
+            return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
         for batch in batches:
             for a, b in W.text_blocks(batch.column(2)):
                 for at in range(a, b, BLOCK_TEXTS):
                     part = batch.slice(at, min(BLOCK_TEXTS, b - at))
-                    own = tokenizer.encode([t or "" for t in part.column(2).to_pylist()])
-                    before = tokenizer.encode([t or "" for t in part.column(1).to_pylist()]) if prompt else [own[0][:0]] * len(own)
+                    own = tokenizer.encode(part.column(2))
+                    before = tokenizer.encode(part.column(1)) if prompt else [own[0][:0]] * len(own)
                     # Keep the examples of the open sequence, numbered anew, and add the block's.
                     old = {i: k for k, i in enumerate(dict.fromkeys(i for i, _, _ in packer.open))}
                     packer.open = [(old[i], *rest) for i, *rest in packer.open]
@@ -188,4 +227,4 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str =
 
     columns = [F.col(doc_id).cast("long").alias("doc_id"),
                (F.col(prompt).cast("string") if prompt else F.lit("")).alias("prompt"), F.col(text).cast("string").alias("text")]
-    return docs.select(*columns).mapInArrow(run, PIECES)
+    return docs.select(*columns).mapInArrow(run, schema)

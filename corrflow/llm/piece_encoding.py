@@ -8,8 +8,9 @@ j for a last piece that reaches j characters into the next. The matrices
 combine associatively to the state at every border, and each chunk is then
 traced back on its own. Texts of one chunk have a single known state at both ends.
 
-The pieces and scores come from a SentencePiece model file. Its pieces are
-used as a unigram vocabulary, whatever algorithm chose them.
+The pieces come from a SentencePiece model file. A unigram model's scores are
+log-probabilities. A BPE model only tells in which order its pieces were merged,
+common ones first; a piece's log-probability is then estimated from its rank.
 """
 
 from __future__ import annotations
@@ -30,12 +31,18 @@ from pyspark.sql import functions as F
 from corrflow.llm import words as W
 
 CHUNK_CHARACTERS = 1 << 15
-# Words whose pieces a worker process keeps at most before it starts anew.
-KEPT_WORDS = 500_000
+# Words and their pieces that a worker process keeps before it starts anew.
+KEPT_BYTES = 64 << 20
+# Ids that are handed on at once when a long text is traced back.
+IDS_AT_ONCE = 1 << 18
 SPACE = "▁"
 # What an unknown character costs below the worst piece.
 UNKNOWN_PENALTY = 10.0
 NEVER = float("-inf")
+# The first merged pieces are about equally common; from there on, a piece's share falls as its rank grows.
+EQUAL_RANKS = 100
+# Scores are whole multiples of this, so that sums are exact in any order.
+SCORE_STEP = 2.0 ** -20
 _BORDER = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Words of up to so many characters are searched side by side.
@@ -44,6 +51,14 @@ SHORT_WORD, WORDS_AT_ONCE = 40, 4000
 CHARACTER_BITS = 22
 
 
+def piece_scores(scores: dict[str, float]) -> dict[str, float]:
+    """Log-probabilities of pieces, from those of a unigram model or the merge order of a BPE model."""
+    if all(s == int(s) for s in scores.values()):
+        best = max(scores.values())
+        scores = {piece: -np.log(best - s + EQUAL_RANKS) for piece, s in scores.items()}
+    return {piece: round(s / SCORE_STEP) * SCORE_STEP for piece, s in scores.items()}
+
+
 class PieceModel:
     """Pieces of a SentencePiece model file with the best-path search over them."""
 
@@ -52,17 +67,15 @@ class PieceModel:
 
         model = SentencePieceProcessor(model_file=file)
         every = range(model.get_piece_size())
-        self.pieces = {model.id_to_piece(i): (model.get_score(i), i) for i in every
-                       if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
+        ids = {model.id_to_piece(i): i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
+        scores = piece_scores({piece: model.get_score(i) for piece, i in ids.items()})
+        self.pieces = {piece: (scores[piece], i) for piece, i in ids.items()}
         self.longest = max(map(len, self.pieces))
         self.unknown_id, self.unknown_score = model.unk_id(), min(s for s, _ in self.pieces.values()) - UNKNOWN_PENALTY
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in every if model.is_byte(i)}
-        self.as_bytes = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
-        for value, i in self.bytes.items():
-            self.as_bytes[i] = bytes([value])
         # If no piece goes on past a space, words can be encoded one by one.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
-        self.known = W.KnownWords(lambda words: self.best_pieces(words)[:2], KEPT_WORDS)
+        self.known = W.KnownWords(lambda words: self.best_pieces(words)[:2], KEPT_BYTES)
         # The longest piece for each way to begin; most texts leave all pieces after a few characters.
         self.reach: dict[str, int] = {}
         for piece in self.pieces:
@@ -222,16 +235,18 @@ class PieceModel:
         best = self.search(text, start, size)[0][size:size + self.longest]
         return np.array(best + [NEVER] * (self.longest - len(best)))
 
-    def encode_chunk(self, text: str, size: int, entry: int, exit: int) -> list[int]:
+    def encode_chunk(self, text: str, size: int, entry: int, exit: int) -> np.ndarray:
         """Ids of the pieces that begin in a chunk, given how far pieces reach over its borders."""
-        if entry >= size:
-            return []
         borders = self.borders(text, size)
-        if not borders:
-            return self.trace(text, entry, size, size + exit)[1]
-        first, last = borders
-        return (self.trace(text[:first], entry, first, first)[1] + self.encode([text[first:last]])[0].tolist()
-                + self.trace(text[last:], 0, size - last, size - last + exit)[1])
+        if entry >= size:
+            parts = []
+        elif not borders:
+            parts = [self.trace(text, entry, size, size + exit)[1]]
+        else:
+            first, last = borders
+            parts = [self.trace(text[:first], entry, first, first)[1], self.encode([text[first:last]])[0],
+                     self.trace(text[last:], 0, size - last, size - last + exit)[1]]
+        return np.concatenate([np.zeros(0, np.int32), *(np.asarray(part, np.int32) for part in parts)])
 
 
 @lru_cache(maxsize=1)
@@ -240,19 +255,42 @@ def _model(file: str) -> PieceModel:
     return PieceModel(file)
 
 
-def border_states(transfers: list[np.ndarray]) -> list[int]:
-    """How far the best path's pieces reach over each border, the text's own start and end included (both 0)."""
-    reached = np.full(len(transfers[0]), NEVER)
-    reached[0] = 0.0
-    origins = []
-    for transfer in transfers:
-        through = reached[:, None] + transfer
-        origins.append(through.argmax(axis=0))
-        reached = through.max(axis=0)
-    states = [0]
-    for origin in reversed(origins):
-        states.append(int(origin[states[-1]]))
-    return states[::-1]
+@lru_cache(maxsize=1)
+def _piece_bytes(file: str) -> pa.Array:
+    """The bytes that each id stands for."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=file)
+    names = [b"" if model.is_control(i) else model.id_to_piece(i) for i in range(model.get_piece_size())]
+    return pa.array([bytes([int(name[3:5], 16)]) if model.is_byte(i) else name and name.replace(SPACE, " ").encode() for i, name in enumerate(names)],
+                    pa.large_binary())
+
+
+def border_states(transfers: np.ndarray) -> list[int]:
+    """How far the best path's pieces reach over each border, the text's own start and end included (both 0).
+
+    Neighbouring chunks are combined to one, again and again, until one matrix
+    spans the text. On the way back each combined pair tells the state at its
+    middle from those at its ends.
+    """
+    levels = [transfers]
+    while len(levels[-1]) > 1:
+        left, right = levels[-1][:-1:2], levels[-1][1::2]
+        through = left[:, :, 0, None] + right[:, None, 0]
+        for middle in range(1, left.shape[1]):
+            np.maximum(through, left[:, :, middle, None] + right[:, None, middle], out=through)
+        levels.append(np.concatenate([through, levels[-1][2 * len(right):]]))
+    states = np.zeros(2, np.int64)
+    for level in levels[-2::-1]:
+        pairs = len(level) // 2
+        left, right = level[0:2 * pairs:2], level[1:2 * pairs:2]
+        each = np.arange(pairs)
+        more = np.zeros(len(level) + 1, np.int64)
+        more[0::2][:len(states)] = states[:len(more[0::2])]
+        more[-1] = states[-1]
+        more[1:2 * pairs:2] = (left[each, states[:pairs]] + right[each, :, states[1:pairs + 1]]).argmax(axis=1)
+        states = more
+    return states.tolist()
 
 
 def _marked(text: Column) -> Column:
@@ -268,27 +306,32 @@ def _encode_giants(texts: DataFrame, model_file: str, chunk: int) -> DataFrame:
                            F.least(F.lit(chunk), F.char_length("marked") - F.col("number") * chunk).alias("size"))
                    .repartition("key", "number"))
 
-    def transfers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_file)
         for rows in batches:
-            yield pd.DataFrame({"key": rows["key"], "number": rows["number"],
-                                "transfer": [model.transfer(t, n).ravel() for t, n in zip(rows["part"], rows["size"])]})
+            found = [model.transfer(text.as_py(), size).ravel() for text, size in zip(rows["part"], rows["size"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([rows["key"], rows["number"], pa.array(found, pa.list_(pa.float64()))], ["key", "number", "transfer"])
 
     def states(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("number")
-        found = border_states([np.asarray(t, float).reshape(longest, longest) for t in rows["transfer"]])
+        found = border_states(np.stack(rows["transfer"]).reshape(-1, longest, longest))
         return pd.DataFrame({"key": rows["key"], "number": rows["number"], "entry": found[:-1], "exit": found[1:]})
 
-    def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_file)
         for rows in batches:
-            ids = [model.encode_chunk(t, n, i, j) for t, n, i, j in zip(rows["part"], rows["size"], rows["entry"], rows["exit"])]
-            yield pd.DataFrame({"key": rows["key"], "number": rows["number"], "ids": ids})
+            at, ids = 0, []
+            for i, text in enumerate(rows["part"]):
+                ids.append(model.encode_chunk(text.as_py(), *(rows[c][i].as_py() for c in ("size", "entry", "exit"))))
+                if i + 1 == len(rows) or sum(map(len, ids)) > IDS_AT_ONCE:
+                    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+                    yield pa.RecordBatch.from_arrays([rows["key"].slice(at, len(ids)), rows["number"].slice(at, len(ids)), lists], ["key", "number", "ids"])
+                    at, ids = i + 1, []
 
     # A text's matrices are a few hundred numbers for each chunk, and a text is 2 GB at most.
-    borders = (chunks.mapInPandas(transfers, "key string, number int, transfer array<double>")
+    borders = (chunks.mapInArrow(transfers, "key string, number int, transfer array<double>")
                      .groupBy("key").applyInPandas(states, "key string, number int, entry int, exit int"))
-    return (chunks.join(borders, ["key", "number"]).mapInPandas(trace, "key string, number int, ids array<int>")
+    return (chunks.join(borders, ["key", "number"]).mapInArrow(trace, "key string, number int, ids array<int>")
                   .groupBy("key").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("number", "ids"))), lambda x: x["ids"])).alias("ids")))
 
 
@@ -298,8 +341,8 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", chunk: i
     Every row and column stays; an existing column ``ids`` is replaced. Null
     and empty texts have no ids. Unknown characters become byte pieces if the model
     has them. ``model_file`` is read by every executor. The total score is the
-    best there is for any ``chunk``; which of several equally good
-    segmentations is taken may depend on it.
+    best there is for any ``chunk``. Only where a chunk ends inside a word with
+    several equally good segmentations may the one that is taken depend on it.
     """
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(model_file)
@@ -325,7 +368,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", chunk: i
 def decode_pieces(ids: Column, model_file: str) -> Column:
     """The text of piece ids. It equals the encoded text, but for U+2581, the model's own mark of a space."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(_model(model_file).as_bytes, pa.large_binary())
+        table = _piece_bytes(model_file)
         for batch in batches:
             # The taken pieces lie in one buffer, so a text is what lies between its first and last piece.
             ends, joined = np.concatenate([[0], np.cumsum(pc.list_value_length(batch).fill_null(0))]), table.take(batch.flatten())

@@ -7,14 +7,11 @@ looked for in the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corrflow.llm import (lexical_search, license_scan, line_dedup, packing, personal_data, piece_encoding, simhash, substring_dedup, toxicity, vector_search,
-                          weighted_sampling)
+from corrflow.llm import (lexical_search, license_scan, line_dedup, packing, personal_data, piece_encoding, simhash, substring_dedup, toxicity, vector_search)
 
 TOXIC_FROM = 0.7
 END_OF_TEXT = 2
@@ -48,11 +45,6 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weighted-sampling fingerprints of documents and of an edited form of each, with their likeness."""
-    return weighted_sampling.compare_with_edits(_table(spark, tables_dir, "documents"))
-
-
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """A fixed third of all ids whose labels are never learnt from."""
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
@@ -69,17 +61,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxic")
 
 
-def _ids_crc32(ids: pa.Array) -> pa.Array:
-    """CRC-32 of each list of ids as little-endian 32-bit numbers."""
-    values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
-
-
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of at most 4096 tokens, with a checksum of its ids."""
-    packed = packing.pack_texts(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_TEXT)
-    return packed.select("doc_id", "start", "length", F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32"),
-                         "doc_tokens", "loss_tokens", "sequence_id", "offset")
+    return packing.pack_texts(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_TEXT, content=packing.CRC32)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

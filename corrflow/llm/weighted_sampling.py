@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a weighted set of terms: its distinct words, each weighted by
-its length, since a long word tells more about a text than a short one. For
+A document is a weighted set of terms: its distinct words, each weighted by how
+often it occurs times its length, since a long word tells more about a text. For
 each slot of the fingerprint every term draws r and c from Gamma(2, 1) and b
 from Uniform(0, 1), all derived from the term's hash. With weight w it scores
 
@@ -14,14 +14,14 @@ similarity, sum of min(w) / sum of max(w) over all terms.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
-
-from corrflow.session import checkpoint_root
 
 SLOTS = 32
-ROWS_PER_BLOCK = 1000
+# Longer words weigh no more than words of so many characters.
+LONGEST = 255
 
 # Bits of a uniform number; a 64-bit hash gives three of them.
 _BITS = 21
@@ -44,18 +44,42 @@ def _sample(term: Column, log_weight: Column, slot: int) -> Column:
     return F.shiftleft((log_a * (1 << 20)).cast("long"), 32).bitwiseOR(F.xxhash64(term, t).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
-def fingerprints(rows: DataFrame, keys: list[str], text: str, slots: int = SLOTS) -> DataFrame:
-    """``keys`` and ``samples`` (array of ints) for every distinct value of ``keys``.
+def weighted_terms(text: Column) -> Column:
+    """``term, n`` for each distinct word of a text: its hash, whose lowest bits are the word's length, and how often it occurs."""
+    words = F.filter(F.split(F.coalesce(text.cast("string"), F.lit("")), r"\s+"), lambda word: word != "")
+    terms = F.array_sort(F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(F.lit(~LONGEST))
+                                     .bitwiseOR(F.least(F.char_length(word), F.lit(LONGEST)).cast("long"))))
+
+    def runs(terms: Column) -> Column:
+        """Places where a run of equal terms ends."""
+        return F.filter(F.transform(terms, lambda term, i: F.when(~term.eqNullSafe(F.get(terms, i + 1)), i + 1)), lambda end: end.isNotNull())
+
+    def counted(terms: Column, ends: Column) -> Column:
+        return F.transform(ends, lambda end, i: F.struct(F.get(terms, end - 1).alias("term"), (end - F.when(i > 0, F.get(ends, i - 1)).otherwise(F.lit(0))).alias("n")))
+
+    return _once(terms, lambda terms: _once(runs(terms), lambda ends: counted(terms, ends)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often it is used for each element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    Terms are split at white space. A null text or one without terms has
-    samples of 0 only, which equal those of other texts without terms alone.
+
+def fingerprints(rows: DataFrame, keys: list[str], texts: list[str], slots: int = SLOTS) -> DataFrame:
+    """``keys`` and, under each name in ``texts``, the fingerprint of that text column: an array of ``slots`` samples.
+
+    ``keys`` name a row. Terms are split at white space. Null texts and those
+    without terms have samples of 0 only.
     """
-    terms = F.array_distinct(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"))
-    exploded = (rows.select(*keys, F.explode(terms).alias("term"))
-                    .select(*keys, F.when(F.col("term") != "", F.xxhash64("term")).alias("term"),
-                            F.log(F.greatest(F.char_length("term"), F.lit(1)).cast("double")).alias("log_weight")))
-    drawn = exploded.groupBy(*keys).agg(*[F.min(_sample(F.col("term"), F.col("log_weight"), k)).alias(f"s{k}") for k in range(slots)])
-    return drawn.select(*keys, F.array(*[F.coalesce(F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(0)) for k in range(slots)]).alias("samples"))
+    version = F.explode(F.array(*[F.struct(F.lit(i).alias("version"), weighted_terms(F.col(text)).alias("terms")) for i, text in enumerate(texts)]))
+    terms = (rows.select(*keys, version.alias("v")).select(*keys, "v.version", F.explode_outer("v.terms").alias("t"))
+                 .select(*keys, "version", "t.term", F.log((F.col("t.n") * F.col("t.term").bitwiseAND(F.lit(LONGEST))).cast("double")).alias("log_weight")))
+    drawn = terms.groupBy(*keys, "version").agg(F.count("term").alias("terms"), *[F.min(_sample(F.col("term"), F.col("log_weight"), k)).alias(f"s{k}") for k in range(slots)])
+    samples = F.array(*[F.when(F.col("terms") > 0, F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(F.lit(0)) for k in range(slots)])
+    drawn = drawn.select(*keys, "version", samples.alias("samples"))
+    if len(texts) == 1:
+        return drawn.select(*keys, F.col("samples").alias(texts[0]))
+    return drawn.groupBy(*keys).agg(*[F.max(F.when(F.col("version") == i, F.col("samples"))).alias(text) for i, text in enumerate(texts)])
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -66,65 +90,3 @@ def likeness(a: Column, b: Column) -> Column:
 def fingerprint_text(samples: Column) -> Column:
     """A fingerprint as hexadecimal digits, 8 for each slot."""
     return F.lower(F.array_join(F.transform(samples, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
-
-
-def with_next_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document with the one that follows it in descending order of id; after the last comes the first.
-
-    Columns: ``doc_id``, ``text`` (null as empty), ``block`` and ``at``, which
-    name the row, and ``next_text``, ``next_block``, ``next_at``. Rows of one
-    id are ordered by text; rows without an id come last. The order is made
-    within blocks of neighbouring ids, each of which also gets a copy of the
-    first document of the next block.
-    """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = ((high or 0) - (low or 0)) // (n // ROWS_PER_BLOCK + 1) + 1
-    block = F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(-1)).cast("long")
-    rows = rows.withColumn("block", block)
-    # The first row of each block, sent on to the block before it in the order; one row for each block.
-    order = Window.partitionBy(F.lit(0)).orderBy(F.desc("block"))
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    leaders = (rows.groupBy("block").agg(F.max("doc_id").alias("leader"))
-                   .withColumn("_to", F.coalesce(F.lag("block").over(order), F.last("block").over(everything))))
-    first_texts = (rows.join(leaders.select(F.col("block").alias("_from"), "leader", "_to"),
-                             (F.col("block") == F.col("_from")) & F.col("doc_id").eqNullSafe(F.col("leader")))
-                       .groupBy("_to", "_from").agg(F.min("text").alias("text")))
-    every = (rows.withColumn("_from", F.lit(None).cast("long"))
-                 .unionByName(first_texts.select(F.lit(None).cast("long").alias("doc_id"), "text", F.col("_to").alias("block"), "_from")))
-    inside = Window.partitionBy("block").orderBy(F.col("_from").isNotNull(), F.desc_nulls_last("doc_id"), "text")
-    numbered = (every.withColumn("at", F.row_number().over(inside))
-                     .withColumns({"next_text": F.lead("text").over(inside), "_next_from": F.lead("_from").over(inside)}))
-    return (numbered.filter(F.col("_from").isNull())
-                    .select("doc_id", "text", "block", "at", "next_text", F.coalesce("_next_from", "block").alias("next_block"),
-                            F.when(F.col("_next_from").isNull(), F.col("at") + 1).otherwise(F.lit(1)).alias("next_at")))
-
-
-def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", slots: int = SLOTS) -> DataFrame:
-    """Fingerprint each text and an edited form of it, and compare.
-
-    In the edited text the last third (rounded down) is replaced by the first
-    as many characters of the next document in descending order of id. Returns
-    ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` (likeness of both) and
-    ``near_next`` (likeness to the next document). Each row of ``docs`` gives
-    one row; a null text counts as empty; a single document is its own next.
-    """
-    checkpoint_root(docs.sparkSession)
-    rows = with_next_text(docs, doc_id, text)
-    length = F.char_length("text")
-    third = F.floor(length / 3).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), length - third), F.substring(F.col("next_text"), F.lit(1), third))
-    versions = F.array(F.struct(F.lit(False).alias("edited"), F.col("text").alias("body")), F.struct(F.lit(True).alias("edited"), edited.alias("body")))
-    keys = ["doc_id", "block", "at", "next_block", "next_at", "edited", "n_chars", "sha256"]
-    both = (rows.select("doc_id", "block", "at", "next_block", "next_at", length.cast("long").alias("n_chars"), F.explode(versions).alias("v"))
-                .select("doc_id", "block", "at", "next_block", "next_at", "n_chars", "v.edited", "v.body", F.when(F.col("v.edited"), F.sha2("v.body", 256)).alias("sha256")))
-    drawn = fingerprints(both, keys, "body", slots)
-    pairs = drawn.groupBy("block", "at").agg(
-        *[F.first(c).alias(c) for c in ("doc_id", "next_block", "next_at", "n_chars")], F.max("sha256").alias("edited_sha256"),
-        F.max(F.when(~F.col("edited"), F.col("samples"))).alias("own"), F.max(F.when(F.col("edited"), F.col("samples"))).alias("changed")).checkpoint()
-    following = pairs.select(F.col("block").alias("next_block"), F.col("at").alias("next_at"), F.col("own").alias("following"))
-    return pairs.join(following, ["next_block", "next_at"]).select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own")).alias("fingerprint"),
-        fingerprint_text(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("following")).alias("near_next"))

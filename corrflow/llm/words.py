@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, islice
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,11 @@ class Words:
     first: np.ndarray
     sums: np.ndarray
 
+    def texts(self, at: np.ndarray) -> list[bytes]:
+        """The words of the given numbers."""
+        data = self.data.tobytes()
+        return [data[a:b] for a, b in zip(self.start[at].tolist(), self.end[at].tolist())]
+
     def hashes(self, most_bytes: int | None = None) -> np.ndarray:
         """64-bit hash of each word, or of its first ``most_bytes`` bytes."""
         end = self.end if most_bytes is None else np.minimum(self.end, self.start + most_bytes)
@@ -94,8 +100,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
-    """Split each text of a column at runs of separator bytes."""
+def split_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = False,
+                marks: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
+    """Split each text of a column at runs of separator bytes, and between a byte of the first of ``marks`` and one of the second."""
     data, offsets = text_bytes(column)
     if lower:
         data = LOWER[data]
@@ -106,6 +113,9 @@ def split_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: b
     begins[border] = inside[border + 1]
     ends = inside[:-1] & ~inside[1:]
     ends[border] = inside[border]
+    if marks:
+        apart = np.flatnonzero(marks[0][data[:-1]] & marks[1][data[1:]]) + 1
+        begins[apart] = ends[apart] = True
     start = np.flatnonzero(begins)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * _powers(_BASE, len(data)), out=sums[1:])
@@ -116,25 +126,30 @@ class KnownWords:
     """Token ids of words, each found once and then remembered.
 
     ``find`` gives the ids of a list of new words in one array, and how many
-    each has. Beyond ``most`` words the memory starts anew.
+    each has. When the words take about ``most_bytes``, the memory starts anew.
     """
 
-    def __init__(self, find: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int):
-        self.find, self.most = find, most
+    # What a remembered word takes besides itself.
+    WORD_BYTES = 100
+
+    def __init__(self, find: Callable[[list], tuple[np.ndarray, np.ndarray]], most_bytes: int):
+        self.find, self.most_bytes = find, most_bytes
         self._forget()
 
     def _forget(self) -> None:
+        self.taken = 0
         self.number = defaultdict(count().__next__)
         self.first, self.found = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def ids(self, words: list) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and where each word's ids begin (and the last ones end)."""
-        if len(self.number) > self.most:
+        if self.taken > self.most_bytes:
             self._forget()
         at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         new = list(islice(reversed(self.number), len(self.number) - len(self.first) + 1))[::-1]
         if new:
             found, sizes = self.find(new)
+            self.taken += len(new) * self.WORD_BYTES + sum(map(getsizeof, new)) + found.nbytes
             self.found = np.concatenate([self.found, found.astype(np.int32)])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes, dtype=np.int64)])
         sizes = self.first[at + 1] - self.first[at]

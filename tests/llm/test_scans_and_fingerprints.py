@@ -40,44 +40,58 @@ def test_notices_are_found_with_one_word_added_or_changed(make_docs):
     assert wrong == []
 
 
-def test_edits_take_text_from_the_next_document(make_docs, monkeypatch):
-    monkeypatch.setattr(weighted_sampling, "ROWS_PER_BLOCK", 3)
-    rng = random.Random(1)
-    rows = [(rng.choice([i, i * i, -i]), " ".join(rng.choices("alpha beta é gamma 日本語 delta".split(), k=rng.randrange(30)))) for i in range(40)]
-    rows += [rows[3], rows[4], (7, None), (None, "without a name"), (None, None)]
-    got = weighted_sampling.compare_with_edits(make_docs(rows, ", block int, at int")).collect()
-    ordered = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1] or ""))
-    expected = Counter()
-    for (i, own), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
-        own, following = own or "", following or ""
-        third = len(own) // 3
-        expected[i, len(own), hashlib.sha256((own[:len(own) - third] + following[:third]).encode()).hexdigest()] += 1
-    assert Counter((r.doc_id, r.n_chars, r.edited_sha256) for r in got) == expected
-    alone = weighted_sampling.compare_with_edits(make_docs([(1, "only this document")])).first()
-    assert alone.near_next == 1.0
-    assert weighted_sampling.compare_with_edits(make_docs([])).collect() == []
-
-
 def test_collisions_follow_generalised_jaccard(make_docs):
     a, b = {f"{'x' * (i % 9)}{i}" for i in range(60)}, {f"{'x' * (i % 9)}{i}" for i in range(25, 90)}
     rows = make_docs([(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(sorted(a, reverse=True)))])
-    got = {r.doc_id: np.array(r.samples) for r in weighted_sampling.fingerprints(rows, ["doc_id"], "text", slots=100).collect()}
+    got = {r.doc_id: np.array(r.text) for r in weighted_sampling.fingerprints(rows, ["doc_id"], ["text"], slots=100).collect()}
     assert (got[1] == got[3]).all()
     true = sum(map(len, a & b)) / sum(map(len, a | b))
     assert abs((got[1] == got[2]).mean() - true) < 0.17
 
 
+def test_word_counts_tell_texts_apart(make_docs):
+    texts = ["alpha " + "gamma " * 200, "alpha " * 200 + "gamma", None, " ", "alpha " * 100 + "gamma"]
+    rows = make_docs(list(enumerate(texts)), ", version int, term int").withColumn("again", F.col("text"))
+    got = {r.doc_id: r for r in weighted_sampling.fingerprints(rows, ["doc_id"], ["text", "again"], slots=200).collect()}
+    assert all(r.text == r.again for r in got.values()) and set(got[2].text) == set(got[3].text) == {0}
+
+    def alike(i, j):
+        return np.mean(np.array(got[i].text) == np.array(got[j].text))
+
+    assert alike(0, 1) < 0.05 and abs(alike(1, 4) - 101 / 201) < 0.15
+    assert weighted_sampling.fingerprints(make_docs([]), ["doc_id"], ["text"]).collect() == []
+
+
 def test_replies_are_linked_and_freed_of_quotes(spark):
     rows = [(1, 1, "Shall we meet?\nOn Monday"), (1, 2, "> shall  we meet?\nYes"), (1, 3, ">> Shall we meet?\n> Yes\nGood"), (1, 4, "> Shall we meet?\nNo"),
             (1, 5, "> never written\nHello"), (2, 9, "> Shall we meet?\nOther list"), (1, 4, "> Shall we meet?\nNo"), (None, None, None)]
     messages = spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("parent", F.lit("x"))
     got = [tuple(r) for r in quote_threads.rebuild_conversations(messages).collect()]
-    assert got == [(-1, -1, 0, -1, None, ""), (1, 1, 0, 1, None, "Shall we meet?\nOn Monday"), (1, 1, 1, 2, 1, "Yes"), (1, 1, 1, 4, 1, "No"), (1, 1, 2, 3, 2, "Good"),
+    # The message without a name has a number of its own.
+    unnamed = got.pop(0)
+    assert unnamed[:1] + unnamed[2:3] + unnamed[4:] == (-1, 0, None, "") and unnamed[1] == unnamed[3] < 0
+    assert got == [(1, 1, 0, 1, None, "Shall we meet?\nOn Monday"), (1, 1, 1, 2, 1, "Yes"), (1, 1, 1, 4, 1, "No"), (1, 1, 2, 3, 2, "Good"),
                    (1, 5, 0, 5, None, "Hello"), (2, 9, 0, 9, None, "Other list")]
     chain = spark.createDataFrame([(1, i, f"> line {i - 1}\nline {i}") for i in range(40)], messages.drop("parent").schema)
     assert [(r.root, r.depth) for r in quote_threads.rebuild_conversations(chain).collect()] == [(0, i) for i in range(40)]
 
 
+def test_every_different_message_comes_out(spark):
+    draw = random.Random(6)
+    rows = [(draw.choice([None, 1, 2]), draw.choice([None, 1, 2, 3]), draw.choice([None, "", "yes", "> yes\nno", "no", "> no\n> yes"])) for _ in range(200)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, text string")
+    got = quote_threads.rebuild_conversations(messages).collect()
+    different = {(-1 if g is None else g, turn, text or "") for g, turn, text in rows}
+    assert len(got) == len(different) == len({(r.group, r.message) for r in got})
+
+    def own(text):
+        return "\n".join(line for line in text.split("\n") if not line.startswith(">"))
+
+    assert Counter((r.group, r.text) for r in got) == Counter((g, own(text)) for g, _, text in different)
+    least = {(g, turn): min(text for a, b, text in different if (a, b) == (g, turn)) for g, turn, _ in different if turn is not None}
+    assert {(r.group, r.message): r.text for r in got if r.message > 0} == {name: own(text) for name, text in least.items()}
+
+
 def test_a_repeated_answer_is_linked_to_its_latest_writer(spark, monkeypatch):
     # Made-up chats; the second quotes a message of which one line was repeated later.
     chat = ["a", "> a\nok", "> ok\nb", "> b\nok", "> ok\nc"]
