@@ -70,18 +70,18 @@ def rebuild_conversations(messages: DataFrame, group: str = "conv_id", order: st
     A message that quotes nothing known starts a conversation. Every different
     message comes out once. Of messages that share a group and order, the least text
     keeps the number. The others, and messages without an order, get a
-    negative number of their own, made from their text; they can be answered,
+    negative number of their own, made from order and text; they can be answered,
     but count as earlier than all others. A null group counts as -1, a null text
     as empty.
     """
     checkpoint_root(messages.sparkSession)
-    own_number = -2 - F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
-    named = (messages.select(F.coalesce(F.col(group).cast("long"), F.lit(-1)).alias("group"), F.col(order).cast("long").alias("message"),
+    own_number = (-2 - F.xxhash64("order", "text").bitwiseAND(F.lit((1 << 62) - 1))).alias("own_number")
+    named = (messages.select(F.coalesce(F.col(group).cast("long"), F.lit(-1)).alias("group"), F.col(order).cast("long").alias("order"),
                              F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-                     .withColumn("message", F.coalesce("message", own_number)).repartition("group", "message").distinct())
+                     .select("group", "text", own_number, F.coalesce("order", own_number).alias("message")).repartition("group", "message").distinct())
     first = F.min("text").over(Window.partitionBy("group", "message"))
     # Joined several times below.
-    named = named.withColumn("first", first).select("group", F.when(F.col("text") == F.col("first"), F.col("message")).otherwise(own_number).alias("message"), "text").checkpoint()
+    named = named.withColumn("first", first).select("group", F.when(F.col("text") == F.col("first"), F.col("message")).otherwise(F.col("own_number")).alias("message"), "text").checkpoint()
     links = reply_links(named).checkpoint()
     # Each round a message takes its ancestor's ancestor, so paths halve in length.
     paths = links.select("group", "message", F.col("parent").alias("root"), F.lit(1).alias("depth"))

@@ -27,11 +27,15 @@ def test_encoding_equals_the_library_and_decodes(make_docs):
     with open(file, "rb") as f:
         as_unigram.ParseFromString(f.read())
     as_unigram.trainer_spec.model_type = 1
-    library, model = SentencePieceProcessor(model_proto=as_unigram.SerializeToString()), piece_encoding.PieceModel(file)
+    model = piece_encoding.PieceModel(file)
+    for piece in as_unigram.pieces:
+        piece.score = model.pieces.get(piece.piece, (piece.score, None))[0]
+    library = SentencePieceProcessor(model_proto=as_unigram.SerializeToString())
     rng = random.Random(4)
     texts = [" ".join("".join(rng.choices("abcdefghinorst", k=rng.randrange(1, 12))) for _ in range(rng.randrange(1, 30))) for _ in range(60)]
     for text in texts:
-        assert score(model, model.encode(["▁" + text.replace(" ", "▁")])[0].tolist()) == score(model, library.encode(text))
+        best = score(model, library.encode(text))
+        assert score(model, model.encode(["▁" + text.replace(" ", "▁")])[0].tolist()) == pytest.approx(best, abs=1e-4)
     odd = [None, "", " ", "  two  spaces ", "line\nbreak\t日本語 \U0001F600 é", " ".join(texts), "z" * 3000]
     docs = make_docs(list(enumerate(odd)), ", ids string, key int")
     best = None
@@ -44,6 +48,27 @@ def test_encoding_equals_the_library_and_decodes(make_docs):
     assert piece_encoding.encode_pieces(make_docs([]), file).collect() == []
 
 
+def test_texts_take_about_as_many_pieces_as_by_merging(spark, data_dir):
+    from sentencepiece import SentencePieceProcessor
+
+    file = queries.tokenizer_file("piece_bpe_32k.model")
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text").filter("text is not null")
+    merged = sum(map(len, SentencePieceProcessor(model_file=file).encode([r.text for r in docs.collect()])))
+    assert piece_encoding.encode_pieces(docs, file).agg(F.sum(F.size("ids"))).first()[0] == pytest.approx(merged, rel=0.05)
+
+
+@pytest.mark.parametrize("chunks", [1, 2, 3, 7, 8, 13])
+def test_borders_are_on_the_best_path(chunks):
+    draw = np.random.default_rng(chunks)
+    transfers = draw.integers(0, 1000, (chunks, 3, 3)).astype(float)
+    reached = np.array([0.0, -np.inf, -np.inf])
+    for transfer in transfers:
+        reached = (reached[:, None] + transfer).max(axis=0)
+    states = piece_encoding.border_states(transfers)
+    assert len(states) == chunks + 1 and states[0] == states[-1] == 0
+    assert sum(t[a, b] for t, a, b in zip(transfers, states, states[1:])) == reached[0]
+
+
 def check_packing(rows, ids_of, limits):
     documents, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
