@@ -29,7 +29,8 @@ def run_profile_service(spark: SparkSession, request_log: DataFrame, reply_log:
     checkpoint_root(spark)
     requests = valid_requests(request_log, on_error).checkpoint()
     replies = valid_replies(reply_log, on_error).checkpoint()
-    rates = current_rates(rate_log, on_error)
+    # In fail mode all three logs are read to the end before anything is written.
+    rates = current_rates(rate_log, on_error).checkpoint()
 
     # Writes refuse an existing folder: the caller names a fresh output folder for each run.
     reservations(requests).write.mode("errorifexists").parquet(os.path.join(out_dir, "reservations"))
@@ -57,20 +58,26 @@ def replace_profile_range(spark: SparkSession, table_dir: str, request_log: Data
     The table is partitioned by request date. Only the dates the range
     touches are rewritten (dynamic partition overwrite); rows of those dates
     outside the range are kept. Kept rows are checkpointed before the write
-    so the job never reads the files it is replacing.
+    so the job never reads the files it is replacing. A date left without any
+    profile keeps an empty partition.
     """
     checkpoint_root(spark)
     fresh = (backfill_profiles(request_log, reply_log, rate_log, from_ts, to_ts, window_ms)
              .withColumn("request_date", F.to_date("request_ts")))
     lo, hi = F.lit(from_ts).cast("timestamp"), F.lit(to_ts).cast("timestamp")
     days = F.col("request_date").between(F.to_date(lo), F.to_date(hi))
-    combined = fresh
+    combined, emptied = fresh, []
     if path_exists(spark, table_dir):
         existing = spark.read.parquet(table_dir)
         kept = (existing.filter(days)
                         .filter((F.col("request_ts") < lo) | (F.col("request_ts") >= hi))
                         .select(*PROFILE_COLUMNS, "request_date").checkpoint())
-        combined = fresh.unionByName(kept)
+        combined = fresh.unionByName(kept).checkpoint()
+        # Overwriting by partition leaves dates alone that have no rows now; there are no more than the calendar has.
+        emptied = [r["request_date"] for r in existing.filter(days).select("request_date").distinct()
+                   .join(combined.select("request_date").distinct(), "request_date", "left_anti").collect()]
+    for date in emptied:
+        combined.drop("request_date").limit(0).write.mode("overwrite").parquet(os.path.join(table_dir, f"request_date={date}"))
     (combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("request_date").parquet(table_dir))
 

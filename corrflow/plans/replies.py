@@ -137,12 +137,11 @@ def join_fanout(request_log: DataFrame, reply_log: DataFrame, top: int = 100) ->
     requests = valid_requests(request_log)
     replies = valid_replies(reply_log)
     moments = per_moment(counted_pairs(requests, replies))
-    req = (requests.filter(F.col("request_key").isNotNull())
-                   .groupBy("request_key").agg(F.count(F.lit(1)).alias("requests")))
     rep = (replies.filter(F.col("request_key").isNotNull())
                   .groupBy("request_key").agg(F.count(F.lit(1)).alias("replies")))
-    rows = moments.groupBy("request_key").agg(F.sum(F.col("requests") * F.greatest("replies", F.lit(1))).alias("join_rows"))
-    per_key = (req.join(rows, "request_key").join(rep, "request_key", "left")
+    rows = moments.groupBy("request_key").agg(F.sum("requests").alias("requests"),
+                                              F.sum(F.col("requests") * F.greatest("replies", F.lit(1))).alias("join_rows"))
+    per_key = (rows.join(rep, "request_key", "left")
                   .select("request_key", "requests", F.coalesce("replies", F.lit(0)).alias("replies"), "join_rows"))
     best = per_key.orderBy(F.col("join_rows").desc(), F.col("request_key").asc()).limit(top)
     # The ranking window runs over the ``top`` rows that survive the limit.

@@ -1,12 +1,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from corrflow.plans import outputs as O
 from corrflow.plans import profiles as P
 from corrflow.schemas import PROFILE_KEY
 from corrflow.sources.logs import read_log
+from helpers import at, int_key, log, rate_value, reply_value, request_value
 
 
 def _logs(spark, d):
@@ -51,3 +53,27 @@ def test_merge_is_idempotent(spark, data_dir):
     cols = ["request_key", "request_partition", "request_offset", "reply_offset", "profile_count"]
     assert sorted(map(tuple, merged.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, expected.select(*cols).collect()), key=repr)
+
+
+def test_fail_mode_writes_nothing_when_any_log_has_a_bad_record(spark, tmp_path):
+    # Made-up messages; one is broken on purpose.
+    key = b"00000000-0000-0000-0000-00000000000c"
+    good = [log(spark, "q", [(key, request_value(key.decode()), 0, 0, at(0))]), log(spark, "r", [(key, reply_value(1), 0, 0, at(5))]),
+            log(spark, "s", [(int_key(1), rate_value(1, 4.8), 0, 0, at(0))])]
+    for i, name in enumerate("qrs"):
+        logs = [part.unionAll(log(spark, name, [(None, b"{oops", 0, 9, at(9))])) if i == k else part for k, part in enumerate(good)]
+        with pytest.raises(Exception, match=f"rejected record {name}/0@9"):
+            O.run_profile_service(spark, *logs, f"{tmp_path}/{name}", on_error="fail")
+        assert not os.path.exists(f"{tmp_path}/{name}")
+
+
+def test_backfill_clears_days_without_profiles(spark, tmp_path):
+    keys = [f"00000000-0000-0000-0000-00000000000{i}" for i in range(3)]
+    days = [0, 24 * 3_600_000, 48 * 3_600_000]
+    requests = log(spark, "q", [(k.encode(), request_value(k), 0, i, at(days[i])) for i, k in enumerate(keys)])
+    rest = [log(spark, "r", []), log(spark, "s", [(int_key(1), rate_value(1, 4.8), 0, 0, at(0))])]
+    table = f"{tmp_path}/profiles"
+    O.replace_profile_range(spark, table, requests, *rest, "2024-01-01", "2024-02-01")
+    O.replace_profile_range(spark, table, requests.filter("offset <> 1"), *rest, "2024-01-06", "2024-01-07")
+    left = spark.read.parquet(table)
+    assert sorted(r.request_offset for r in left.collect()) == [0, 2] and left.filter("request_date = date'2024-01-06'").isEmpty()
