@@ -32,8 +32,8 @@ from corrflow.llm import words as W
 
 CHUNK_CHARACTERS = 1 << 15
 # Words and their pieces that a worker process keeps before it starts anew.
-KEPT_BYTES = 64 << 20
-# Ids that are handed on at once when a long text is traced back.
+KEPT_BYTES = 48 << 20
+# Ids that are handed on, or turned into text, at once.
 IDS_AT_ONCE = 1 << 18
 SPACE = "▁"
 # What an unknown character costs below the worst piece.
@@ -370,16 +370,27 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _piece_bytes(model_file)
         for batch in batches:
-            # The taken pieces lie in one buffer, so a text is what lies between its first and last piece.
-            ends, joined = np.concatenate([[0], np.cumsum(pc.list_value_length(batch).fill_null(0))]), table.take(batch.flatten())
-            _, starts, data = joined.buffers()
-            offsets = np.frombuffer(starts, np.int64)[ends] if len(joined) else np.zeros(len(batch) + 1, np.int64)
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), data or pa.py_buffer(b"")])
-            try:
-                texts = pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1)
-            except pa.ArrowInvalid:
-                texts = pa.array([t.decode("utf-8", "replace")[1:] for t in texts.to_pylist()], pa.large_string())
-            yield pc.if_else(batch.is_valid(), texts, None).cast(pa.string())
+            ends = np.cumsum(pc.list_value_length(batch).fill_null(0))
+            parts, at = [pa.array([], pa.string())], 0
+            while at < len(batch):
+                before = ends[at - 1] if at else 0
+                to = max(at + 1, int(np.searchsorted(ends, before + IDS_AT_ONCE, side="right")))
+                parts.append(_joined_pieces(batch.slice(at, to - at), table))
+                at = to
+            yield pa.concat_arrays(parts)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")(ids)
+
+
+def _joined_pieces(ids: pa.Array, table: pa.Array) -> pa.Array:
+    # The taken pieces lie in one buffer, so a text is what lies between its first and last piece.
+    ends, joined = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0))]), table.take(ids.flatten())
+    _, starts, data = joined.buffers()
+    offsets = np.frombuffer(starts, np.int64)[ends] if len(joined) else np.zeros(len(ids) + 1, np.int64)
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), data or pa.py_buffer(b"")])
+    try:
+        texts = pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1)
+    except pa.ArrowInvalid:
+        texts = pa.array([t.decode("utf-8", "replace")[1:] for t in texts.to_pylist()], pa.large_string())
+    return pc.if_else(ids.is_valid(), texts, None).cast(pa.string())
