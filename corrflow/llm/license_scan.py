@@ -43,16 +43,17 @@ PHRASES = [
 NOTICES = [
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
                     " and associated documentation files the software to deal in the software without restriction"),
-    Template("apache", "you may not use this file except in compliance with the license"
-                       " you may obtain a copy of the license at"),
-    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"),
+    Template("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance"
+                       " with the license you may obtain a copy of the license at", name="apache"),
+    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
+             name="gnu"),
     Template("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
              name="lesser"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
                     " provided that the following conditions are met"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"
                     " is hereby granted"),
-    Template("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    Template("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", name="mozilla"),
     Template("unlicense", "this is free and unencumbered software released into the public domain", name="unencumbered"),
     *(Template(f"cc-{kind}", f"licensed under cc {kind.replace('-', ' ')} 4 0", name="cc by", family="cc")
       for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")),

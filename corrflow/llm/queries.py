@@ -28,6 +28,8 @@ def tokenizer_file(name: str) -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text (they do, unless it holds U+2581)."""
     model = tokenizer_file("piece_bpe_32k.model")
+    # Encoding and decoding run side by side, each with texts, ids and copies of a batch in memory.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20)
     coded = piece_encoding.encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
     decoded = piece_encoding.decode_pieces(F.col("ids"), model)
     return coded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"))

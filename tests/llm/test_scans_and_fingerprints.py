@@ -27,7 +27,10 @@ def test_licence_phrases_and_notices(make_docs):
 
 
 def test_notices_are_found_with_one_word_added_or_changed(make_docs):
-    cases = [("cc-by-nc", "Licensed under the CC BY-NC 4.0 license"), ("", "Licensed under ABC 4.0"), ("", "This is free software released into the public domain")]
+    cases = [("cc-by-nc", "Licensed under the CC BY-NC 4.0 license"), ("", "Licensed under ABC 4.0"), ("", "This is free software released into the public domain"),
+             ("", "This Source Code Form is subject to the terms of the Foo Bar license, v. 2.0"),
+             ("", "Licensed under the license of Acme, version 2.0 (the license); you may not use this file except in compliance with the license."
+                  " You may obtain a copy of the license at")]
     for notice in license_scan.NOTICES:
         words = notice.text.split()
         # Another word in the licence's name makes another licence.
