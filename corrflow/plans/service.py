@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corrflow.functions import wire as W
@@ -17,26 +17,29 @@ from corrflow.session import checkpoint_root
 
 
 def application_identity_groups(request_log: DataFrame, reply_log: DataFrame) -> DataFrame:
-    """Request ids, application sequences and numbers linked into groups by connected components."""
-    requests = valid_requests(request_log)
-    replies = valid_replies(reply_log)
-    key_node = F.concat(F.lit("k:"), F.col("request_key"))
-    req_nodes = requests.filter(F.col("request_key").isNotNull()).select(key_node.alias("node"))
-    rep_nodes = replies.filter(F.col("request_key").isNotNull()).select(key_node.alias("node"))
-    seq_edges = (requests.filter(F.col("request_key").isNotNull() & F.col("app_sequence").isNotNull())
-                         .select(key_node.alias("src"),
-                                 F.concat(F.lit("s:"), F.lower("app_sequence")).alias("dst")))
-    seq_nodes = (requests.filter(F.col("app_sequence").isNotNull())
-                         .select(F.concat(F.lit("s:"), F.lower("app_sequence")).alias("node")))
-    num_edges = (replies.filter(F.col("request_key").isNotNull() & F.col("app_number").isNotNull())
-                        .select(key_node.alias("src"),
-                                F.concat(F.lit("n:"), F.col("app_number").cast("string")).alias("dst")))
-    num_nodes = (replies.filter(F.col("app_number").isNotNull())
-                        .select(F.concat(F.lit("n:"), F.col("app_number").cast("string")).alias("node")))
-    nodes = req_nodes.unionByName(rep_nodes).unionByName(seq_nodes).unionByName(num_nodes)
-    labels = connected_components(seq_edges.unionByName(num_edges), nodes)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "component").select("node", F.col("component").alias("group_id"), "group_size")
+    """Request ids, application sequences and numbers linked into groups by connected components.
+
+    A sequence or number links request ids only if several share it. The
+    components are worked out over those ids alone; every other node follows
+    the least id it was seen with.
+    """
+    checkpoint_root(request_log.sparkSession)
+
+    def seen(records: DataFrame, value: Column) -> DataFrame:
+        return records.select(F.concat(F.lit("k:"), F.col("request_key")).alias("key"), value.alias("value"))
+    pairs = (seen(valid_requests(request_log), F.concat(F.lit("s:"), F.lower("app_sequence")))
+             .unionByName(seen(valid_replies(reply_log), F.concat(F.lit("n:"), F.col("app_number").cast("string"))))
+             .distinct().checkpoint())
+    values = pairs.filter(F.col("value").isNotNull()).groupBy("value").agg(F.min("key").alias("first"), F.max("key").alias("_last"))
+    shared = values.filter(F.col("first") != F.col("_last")).select("value", "first")
+    links = pairs.join(shared, "value").filter(F.col("key") != F.col("first")).select(F.col("key").alias("src"), F.col("first").alias("dst"))
+    linked = connected_components(links).withColumnRenamed("node", "first")
+    # "k:" sorts before "n:" and "s:", so a group with a request id is named by its least id.
+    nodes = (pairs.filter(F.col("key").isNotNull()).select(F.col("key").alias("node"), F.col("key").alias("first")).distinct()
+             .unionByName(values.select(F.col("value").alias("node"), F.coalesce("first", "value").alias("first"))))
+    groups = nodes.join(linked, "first", "left").select("node", F.coalesce("component", "first").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("node", "group_id", "group_size")
 
 
 def daily_reconciliation(request_log: DataFrame, reply_log: DataFrame, rate_log: DataFrame) -> DataFrame:

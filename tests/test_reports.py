@@ -12,6 +12,7 @@ from corrflow.plans import replies as RP
 from corrflow.plans import requests as RQ
 from corrflow.plans import service as S
 from corrflow.sources.logs import read_log
+from helpers import at, log, reply_value, request_value
 
 
 @pytest.fixture(scope="module")
@@ -224,6 +225,20 @@ def test_identity_groups(spark, data_dir):
     assert got == expected
 
 
+def test_identity_groups_search_only_shared_links(spark, monkeypatch):
+    ids = [f"00000000-0000-0000-0000-00000000000{i}" for i in range(6)]
+    q = log(spark, "q", [(ids[i].encode(), request_value(ids[0] if i == 1 else ids[i]), 0, i, at(i)) for i in range(5)] + [(None, request_value("alone"), 0, 9, at(9))])
+    r = log(spark, "r", [(ids[i].encode(), reply_value(7 if i in (1, 2) else 10 + i), 0, i, at(i)) for i in range(6)])
+    searched, search = [], S.connected_components
+    monkeypatch.setattr(S, "connected_components", lambda edges: searched.append(edges.count()) or search(edges))
+    got = {x.node: (x.group_id, x.group_size) for x in S.application_identity_groups(q, r).collect()}
+    # Requests 0 and 1 share a sequence, 1 and 2 a number.
+    assert searched == [2]
+    group = {f"k:{i}" for i in ids[:3]} | {f"s:{ids[0]}", f"s:{ids[2]}", "n:7", "n:10"}
+    assert {n for n, (g, size) in got.items() if g == f"k:{ids[0]}" and size == 7} == group
+    assert got["s:alone"] == ("s:alone", 1) and got["n:15"] == (f"k:{ids[5]}", 2)
+
+
 def test_approximations_and_sample(spark, model):
     d, requests, replies, pairs = model
     keys = defaultdict(set)
