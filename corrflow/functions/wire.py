@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corrflow.schemas import MESSAGE_FIELDS
@@ -37,13 +37,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json_value(value) -> Column:
+def with_json_value(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_v``: the BINARY message value parsed into a VARIANT; null when it is not UTF-8 JSON."""
+    # A column of its own, so that each text is parsed once.
+    return messages.withColumn("_list", _json_list(value)).withColumn("_v", parse_json_value(value, F.col("_list"))).drop("_list")
+
+
+def _json_list(value) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), _col(value).cast("string"), F.lit("]")))
+
+
+def parse_json_value(value, alone: Column | None = None) -> Column:
     """Parse a BINARY message value into a VARIANT; null when it is not UTF-8 JSON."""
     value = _col(value)
     text = value.cast("string")
     # The parser stops after the first JSON value. Inside brackets, anything that follows it is an error or a second element,
     # unless it closes the bracket itself. No text closes a bracket and a brace alike, so texts with a bracket must also parse in braces.
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = _json_list(value) if alone is None else alone
     single = F.variant_get(alone, "$[1]", "variant").isNull()
     closed = F.when(text.contains("]"), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()).otherwise(F.lit(True))
     return F.when(F.is_valid_utf8(value) & single & closed, F.variant_get(alone, "$[0]", "variant"))
@@ -238,8 +248,36 @@ def field_value(v, path: str, kind: str) -> Column:
     return F.try_variant_get(v, path, spark_type)
 
 
-def reject_checks(value, v, tag: str, key_ok: Column) -> dict[str, Column]:
-    """The separate facts the reject reason is built from, one column each.
+def _plain_pattern(spec: dict) -> str:
+    """Like ``_object_pattern``, but only for types that need no look at the values, and for integers."""
+    def shape(kind) -> str:
+        if isinstance(kind, dict):
+            return f"(?:VOID|{_plain_pattern(kind)})"
+        return {"int": "BIGINT", "bigint": "(?:BIGINT|VOID)", "double": r"(?:BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)",
+                "date": "VOID"}.get(kind) or _shape_pattern(kind)
+    fields = "|".join(f"{name}: {shape(sub)}" for name, sub in spec.items())
+    return f"OBJECT<(?:(?:{fields})(?:, |(?=>)))*+>"
+
+
+def is_plain(v, shape, tag: str) -> Column:
+    """True for messages in the usual form, which are valid; others may be valid too, but need every check.
+
+    ``shape`` is the value's ``schema_of_variant``. It names all fields and
+    their types at once, which is much cheaper than to look at them one by one.
+    """
+    v, shape = _col(v), _col(shape)
+    spec = MESSAGE_FIELDS[tag]
+    plain = shape.rlike("^" + _plain_pattern({"_t": "string", **spec}) + r"\z") & (F.try_variant_get(v, "$._t", "string") == tag)
+    if "participant" in spec:
+        plain = plain & shape.contains("participant: OBJECT<")
+    for path, kind in _leaf_kinds(spec):
+        if kind == "int":
+            plain = plain & F.try_variant_get(v, path, "int").isNotNull()
+    return F.coalesce(plain, F.lit(False))
+
+
+def reject_checks(value, v, tag: str, key_ok: Column, plain: Column) -> dict[str, Column]:
+    """The separate facts the reject reason is built from, one column each; all but the first only where ``plain`` is false.
 
     Computing them as columns first lets every check run once per record:
     inside one long CASE expression, checks used by later branches would be
@@ -257,12 +295,12 @@ def reject_checks(value, v, tag: str, key_ok: Column) -> dict[str, Column]:
     if "participant" in MESSAGE_FIELDS[tag]:
         participant = F.variant_get(v, "$.participant", "variant")
         checks["_no_participant"] = participant.isNull() | F.is_variant_null(participant)
-    return checks
+    return {name: check if name == "_key_ok" else F.when(~plain, check) for name, check in checks.items()}
 
 
 def reason_from_checks(tag: str, null_value_rejected: bool) -> Column:
     """First failing reason from the columns of ``reject_checks``, or null when the record passes."""
-    reason = F.when(~F.col("_key_ok"), F.lit("bad_key"))
+    reason = F.when(~F.col("_key_ok"), F.lit("bad_key")).when(F.col("_plain"), F.lit(None).cast("string"))
     if null_value_rejected:
         reason = reason.when(F.col("_tombstone"), F.lit("null_value"))
     else:
@@ -278,6 +316,18 @@ def reason_from_checks(tag: str, null_value_rejected: bool) -> Column:
     return reason
 
 
+def with_reject_reason(parsed: DataFrame, tag: str, key_ok: Column, null_value_rejected: bool, name: str = "reason",
+                       needed: Column | None = None) -> DataFrame:
+    """Add the first reject reason to messages parsed by ``with_json_value``, null when valid or not ``needed``."""
+    plain = is_plain("_v", "_shape", tag)
+    if needed is not None:
+        plain = ~F.coalesce(needed, F.lit(False)) | plain
+    parsed = parsed.withColumn("_shape", F.schema_of_variant("_v")).withColumn("_plain", plain)
+    checks = reject_checks("value", "_v", tag, key_ok, F.col("_plain"))
+    return (parsed.withColumns(checks).withColumn(name, reason_from_checks(tag, null_value_rejected))
+                  .drop(*checks, "_shape", "_plain"))
+
+
 _SPARK_KIND = {"string": "string", "int": "int", "bigint": "bigint", "double": "double",
                "boolean": "boolean", "date": "string", "pairs": "array<struct<key:string,value:string>>"}
 

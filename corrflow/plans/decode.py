@@ -34,11 +34,7 @@ def key_ok(tag: str, key: Column) -> Column:
 
 def inspect_log(log: DataFrame, tag: str) -> DataFrame:
     """Add the parsed value ``_v`` and the first reject reason ``reason`` (null when valid)."""
-    parsed = log.withColumn("_v", W.parse_json_value("value"))
-    checks = W.reject_checks("value", "_v", tag, key_ok(tag, F.col("key")))
-    checked = parsed.withColumns(checks)
-    return (checked.withColumn("reason", W.reason_from_checks(tag, null_value_rejected=(tag == TAG_REQUEST)))
-                   .drop(*checks))
+    return W.with_reject_reason(W.with_json_value(log), tag, key_ok(tag, F.col("key")), null_value_rejected=(tag == TAG_REQUEST))
 
 
 def enforce(inspected: DataFrame, on_error: str) -> DataFrame:

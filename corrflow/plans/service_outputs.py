@@ -17,12 +17,13 @@ OUTPUT_TAGS = (TAG_RESERVATION, TAG_PROFILE)
 def _inspect(messages: DataFrame) -> DataFrame:
     """Messages with their parsed value ``_v``, their ``tag`` and the first reject reason under that tag's schema."""
     v = F.col("_v")
-    parsed = messages.select(*LOG_COLUMNS).withColumn("_v", W.parse_json_value("value")).withColumn("tag", W.message_tag(v))
+    parsed = W.with_json_value(messages.select(*LOG_COLUMNS)).withColumn("tag", W.message_tag(v))
     reason = F.lit(None).cast("string")
     for tag in OUTPUT_TAGS:
-        checks = W.reject_checks("value", v, tag, K.uuid_key_ok("key"))
-        # Checks of both schemas are columns of their own, so that each runs once for a message.
-        parsed = parsed.withColumns(checks).withColumn(f"_{tag}", W.reason_from_checks(tag, null_value_rejected=True)).drop(*checks)
+        # A message is checked under one schema: its own, or that of profiles if its tag is of neither.
+        own = F.coalesce(F.col("tag") == TAG_RESERVATION, F.lit(False))
+        parsed = W.with_reject_reason(parsed, tag, K.uuid_key_ok("key"), null_value_rejected=True, name=f"_{tag}",
+                                      needed=own if tag == TAG_RESERVATION else ~own)
         reason = F.when(F.col("tag") == tag, F.col(f"_{tag}")).otherwise(reason)
     status = F.try_variant_get(v, "$.status", "string")
     bad_status = (F.col("tag") == TAG_PROFILE) & ~status.isin(STATUS_SUCCESS, STATUS_ERROR)
