@@ -67,6 +67,21 @@ def test_stream_recovers_records_behind_the_watermark(spark, tmp_path):
         assert S.read_reservations(spark, out).count() == reserve_app_numbers(q).count()
 
 
+def test_recovery_leaves_out_requests_that_a_large_micro_batch_answered(spark, tmp_path, monkeypatch):
+    rows = [(IDS[i].encode(), request_value(IDS[i]), 0, i, at(i * HOUR)) for i in range(6)]
+    replies = [(IDS[i].encode(), reply_value(i), 0, i, at(i * HOUR + 5)) for i in range(5)]
+    for name, records in (("request_log", rows), ("reply_log", replies)):
+        for part in (records, [(IDS[7].encode(), request_value(IDS[7]) if name == "request_log" else reply_value(7), 0, 9, at(90 * HOUR))]):
+            log(spark, name, part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/{name}")
+    rates, out = current_rates(log(spark, "s", [(int_key(1), rate_value(1, 4.8), 0, 0, at(0))])), f"{tmp_path}/out"
+    S.await_service(S.start_profile_service(*(read_log_stream(spark, f"{tmp_path}/in", n, max_files_per_trigger=1) for n in ("request_log", "reply_log")),
+                                            lambda _: rates, out, f"{tmp_path}/progress"))
+    paired, job = [], S.profiles_from
+    monkeypatch.setattr(S, "profiles_from", lambda requests, *rest, **more: paired.append(requests.count()) or job(requests, *rest, **more))
+    S.recover_late_records(spark, rates, out)
+    assert paired == [0]
+
+
 def test_only_one_json_value_and_exact_keys_are_valid(spark):
     good = request_value(IDS[0])
     values = [good, b" " + good + b"\n", good + b" trailing", good + good, good + b"," + good, b"", b"null"]
