@@ -82,6 +82,19 @@ def test_recovery_leaves_out_requests_that_a_large_micro_batch_answered(spark, t
     assert paired == [0]
 
 
+def test_loss_report_works_out_the_complete_profiles_once(spark):
+    columns = "request_partition int, request_offset long, reply_partition int, reply_offset long, matched boolean"
+    complete = spark.createDataFrame([(0, i, 0, i, True) for i in range(10)], columns)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+    report = S.late_loss_report(complete.filter("request_offset > 2"), complete.withColumn("matched", F.udf(counted, "boolean")("matched")), 3).first()
+    assert tuple(report) == (3, 10, 7, 3, 0, 3)
+    assert read.value == 10
+
+
 def test_only_one_json_value_and_exact_keys_are_valid(spark):
     good = request_value(IDS[0])
     values = [good, b" " + good + b"\n", good + b" trailing", good + good, good + b"," + good, b"", b"null"]
