@@ -39,6 +39,29 @@ def test_corrections_complete_what_a_run_saw_on_time(spark):
     assert C.profile_corrections(applied, complete).count() == 0
 
 
+def test_corrections_decode_each_record_once(spark):
+    """Several replies to a request, early and late ones mixed, against the comparison of two whole runs."""
+    decoded = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        decoded.add(1)
+        return value
+    counted = F.udf(count, "binary").asNondeterministic()
+    n = 60
+    q = log(spark, "q", [(IDS[i % 7].encode(), request_value(IDS[i % 7]), 0, i, at(i // 7 * 4_000)) for i in range(n)])
+    r = log(spark, "r", [(IDS[i % 7].encode(), reply_value(i), i % 2, i, at(i // 7 * 2_500 + i % 3)) for i in range(n)])
+    rates = log(spark, "s", [(int_key(1), rate_value(1, 4.8), 0, 0, at(0))])
+    read = "partition int, offset long, consumed_at timestamp"
+    q_read = spark.createDataFrame([(0, i, at(i // 7 * 4_000 + (90_000 if i % 5 == 1 else 20))) for i in range(n) if i % 11], read)
+    r_read = spark.createDataFrame([(i % 2, i, at(i // 7 * 2_500 + (90_000 if i % 4 < 2 else 20))) for i in range(n) if i % 13], read)
+    expected = C.profile_corrections(credit_profiles(C.on_time(q, q_read), C.on_time(r, r_read), rates), credit_profiles(q, r, rates))
+    found = C.recover_late_profiles(*(side.withColumn("value", counted("value")) for side in (q, r)), rates, q_read, r_read)
+    columns = found.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.select(*columns).collect()))
+    assert {x.action for x in found.collect()} == {"add", "withdraw"}
+    assert decoded.value == 2 * n
+
+
 def test_stream_recovers_records_behind_the_watermark(spark, tmp_path):
     batches = [[(0, 0)], [(1, 5 * HOUR)], [(2, 9 * HOUR)], [(3, 10 * HOUR), (4, HOUR)], [(5, 20 * HOUR)], [(6, 30 * HOUR)]]
     q_all, r_all = [], []
